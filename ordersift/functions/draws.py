@@ -17,4 +17,4 @@ _MANTISSA = (1 << 53) - 1
 def uniform(seed: int, salt: str, columns: list[str]) -> Column:
     """A double in [0, 1) that depends only on seed, salt and the row's values."""
     h = F.xxhash64(F.lit(int(seed)), F.lit(salt), *[F.col(c) for c in columns])
-    return F.bitwise_and(h, F.lit(_MANTISSA)).cast("double") / F.lit(float(1 << 53))
+    return h.bitwiseAND(F.lit(_MANTISSA)).cast("double") / F.lit(float(1 << 53))
