@@ -211,3 +211,63 @@ def change_by_dimensions(
     return long.groupBy("dimension", "value").agg(
         F.coalesce(F.sum("_b"), F.lit(0)).alias("_b"), F.coalesce(F.sum("_c"), F.lit(0)).alias("_c")
     )
+
+
+def revenue_decline_diagnosis(
+    completed: DataFrame,
+    dimensions: Sequence[str] = ("category", "country", "payment_method", "channel"),
+    base: int = BASE_QUARTER,
+    current: int = CURRENT_QUARTER,
+    segment_of=None,
+) -> DataFrame:
+    """Which values of each dimension, and which spend segment, drive the change between quarters.
+
+    One pass over the orders uses grouping sets: one set over all ``dimensions``
+    (revenue per quarter) and one per identified customer (spend over all dates and
+    revenue per quarter).  The dimension set is unpivoted and re-summed per (dimension,
+    value); the customer set is cut into segments by ``segment_of`` (a function from a
+    customer spend table to the same table with a ``segment`` column) and summed per
+    segment.  contribution_pts is the value's change in points of the total base
+    revenue, so within one dimension they add up to the total's percent change.
+    """
+    q = F.col("quarter")
+    customer = F.when(F.col("customer_id") != F.lit("UNKNOWN"), F.col("customer_id"))
+    sets = [list(dimensions), ["_customer"]]
+    pre = (
+        completed.withColumn("_customer", customer)
+        .groupingSets(sets, *dimensions, "_customer")
+        .agg(
+            F.grouping_id().alias("_gid"),
+            _sum_where(q == base).alias("_b"),
+            _sum_where(q == current).alias("_c"),
+            F.count_if(q.isin(base, current)).alias("_n"),
+            F.coalesce(exact_sum("revenue"), F.lit(0)).alias("_spend"),
+        )
+        .checkpoint()
+    )
+    by_dims = pre.where(F.col("_customer").isNull() & (F.col("_gid") == 1))
+    long = by_dims.select(F.inline(F.array(*[
+        F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value"),
+                 F.col("_b").alias("_b"), F.col("_c").alias("_c"), F.col("_n").alias("_n"))
+        for d in dimensions
+    ])))
+    dims = long.groupBy("dimension", "value").agg(
+        F.coalesce(F.sum("_b"), F.lit(0)).alias("_b"), F.coalesce(F.sum("_c"), F.lit(0)).alias("_c"),
+        F.sum("_n").alias("_n"),
+    )
+    parts = dims
+    if segment_of is not None:
+        customers = pre.where(F.col("_customer").isNotNull()).select(
+            F.col("_customer").alias("customer_id"), to_double(F.col("_spend")).alias("total_spend"), "_b", "_c", "_n")
+        seg = segment_of(customers).groupBy("segment").agg(
+            F.coalesce(F.sum("_b"), F.lit(0)).alias("_b"), F.coalesce(F.sum("_c"), F.lit(0)).alias("_c"),
+            F.sum("_n").alias("_n"),
+        ).select(F.lit("segment").alias("dimension"), F.col("segment").alias("value"), "_b", "_c", "_n")
+        parts = dims.unionByName(seg)
+    total_base = by_dims.agg(F.sum("_b").cast("double")).scalar()
+    b, c = F.col("_b").cast("double"), F.col("_c").cast("double")
+    return parts.where(F.col("_n") > 0).select(
+        "dimension", "value", b.alias("q2_revenue"), c.alias("q3_revenue"),
+        F.when(b != 0, F.lit(100.0) * (c - b) / b).alias("change_pct"),
+        F.when(total_base != 0, F.lit(100.0) * (c - b) / total_base).alias("contribution_pts"),
+    ).orderBy("dimension", F.col("contribution_pts").asc_nulls_first(), "value")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ordersift.functions.money import as_money, exact_sum, to_double
 from ordersift.operators.filters import slice_orders
 from ordersift.operators.joins import join_lookup
+from ordersift.session import checkpoint_root
 from ordersift.schema import BASE_QUARTER, CURRENT_QUARTER, MEASURE_GROUP_COLUMNS, SLICER_COLUMNS
 
 
@@ -127,13 +128,14 @@ def dashboard_refresh(
     and counted per (state, combination), so no state is ever paired with every row.
     States that list nothing take the grand total.
     """
+    checkpoint_root(completed.sparkSession)
     q = F.col("quarter")
     cube = completed.groupBy(*dimensions).agg(
         exact_sum("revenue").alias("_rev"),
         F.count(F.lit(1)).alias("_n"),
         F.sum(F.when(q == BASE_QUARTER, as_money("revenue"))).alias("_q2"),
         F.sum(F.when(q == CURRENT_QUARTER, as_money("revenue"))).alias("_q3"),
-    )
+    ).checkpoint()
     lists = {d: _list_column(states, d) for d in dimensions}
     listed = {d: F.coalesce(F.size(lists[d]), F.lit(0)) > 0 for d in dimensions}
     need = sum(F.when(listed[d], 1).otherwise(0) for d in dimensions)

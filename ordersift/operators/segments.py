@@ -16,7 +16,7 @@ third of all orders costs no more than any other.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,12 +27,17 @@ from ordersift.operators.ordering import with_positions
 from ordersift.schema import BASE_MONTHS, BASE_QUARTER, CLEAN_COLUMNS, CURRENT_MONTHS, CURRENT_QUARTER, SEGMENT_LABELS
 
 
-def customer_spend(known: DataFrame) -> DataFrame:
-    """customer_id, total_spend (0 when all revenue is null), order_count."""
-    return known.groupBy("customer_id").agg(
+def customer_spend(known: DataFrame, extra: Mapping[str, Column] | None = None) -> DataFrame:
+    """customer_id, total_spend (0 when all revenue is null), order_count, plus ``extra`` aggregates.
+
+    Extra per-customer aggregates (period sums, row counts) ride along so that segment
+    reports need no join back to the order rows.
+    """
+    aggs = [
         to_double(F.coalesce(exact_sum("revenue"), F.lit(0))).alias("total_spend"),
         F.count(F.lit(1)).alias("order_count"),
-    )
+    ] + [c.alias(n) for n, c in (extra or {}).items()]
+    return known.groupBy("customer_id").agg(*aggs)
 
 
 def customer_lifetime_value(known: DataFrame) -> DataFrame:
@@ -44,7 +49,7 @@ def customer_lifetime_value(known: DataFrame) -> DataFrame:
 
 def _ranked_spend(spend: DataFrame) -> DataFrame:
     order = [F.col("total_spend").asc_nulls_first(), F.col("customer_id").asc_nulls_first()]
-    return with_positions(spend.select("customer_id", "total_spend"), order, name="_rank")
+    return with_positions(spend, order, name="_rank")
 
 
 def ntile_bucket(rank: Column, n: Column, k: int) -> Column:
@@ -62,9 +67,8 @@ def ntile_segments(spend: DataFrame, labels: Sequence[str] = SEGMENT_LABELS) ->
     ranked = _ranked_spend(spend)
     n = ranked.agg(F.count(F.lit(1))).scalar()
     bucket = ntile_bucket(F.col("_rank"), n, len(labels))
-    return ranked.select(
-        "customer_id", "total_spend", F.element_at(F.array(*[F.lit(x) for x in labels]), bucket).alias("segment")
-    )
+    keep = [c for c in spend.columns]
+    return ranked.select(*keep, F.element_at(F.array(*[F.lit(x) for x in labels]), bucket).alias("segment"))
 
 
 def exact_quantiles(ranked: DataFrame, rank: str, value: str, fractions: Sequence[tuple[int, int]]) -> list[float | None]:
@@ -105,7 +109,7 @@ def quantile_segments(spend: DataFrame, labels: Sequence[str] = SEGMENT_LABELS)
         cond = s <= F.lit(edge)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     segment = F.lit(labels[-1]) if expr is None else expr.otherwise(F.lit(labels[-1]))
-    return ranked.select("customer_id", "total_spend", segment.alias("segment"))
+    return ranked.select(*spend.columns, segment.alias("segment"))
 
 
 def join_segments(known: DataFrame, segments: DataFrame) -> DataFrame:
@@ -121,55 +125,64 @@ def lookup_segments(known: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def segment_quarter_revenue(
-    known: DataFrame, segments: DataFrame, quarters: Sequence[int] = (BASE_QUARTER, CURRENT_QUARTER)
+    known: DataFrame, quarters: Sequence[int] = (BASE_QUARTER, CURRENT_QUARTER)
 ) -> DataFrame:
-    """Revenue (2 dp) per (segment, quarter) over the given quarters, all years pooled.
+    """Revenue (2 dp) per equal-count segment and quarter, all years pooled.
 
-    Orders are first summed per (customer, quarter); that table is joined to the
-    segments one-to-one and summed again per segment.
+    One pass sums each customer's spend over all dates and revenue per quarter; the
+    customer table is ranked into segments and summed per segment.  A (segment,
+    quarter) pair appears when the segment has rows in that quarter.
     """
-    per_customer = (
-        known.where(F.col("quarter").isin(list(quarters)))
-        .groupBy("customer_id", "quarter")
-        .agg(exact_sum("revenue").alias("_s"))
+    q = F.col("quarter")
+    extra = {}
+    for x in quarters:
+        extra[f"_n{x}"] = F.count_if(q == x)
+        extra[f"_s{x}"] = F.sum(F.when(q == x, as_money("revenue")))
+    seg = ntile_segments(customer_spend(known, extra))
+    per_segment = seg.groupBy("segment").agg(
+        *[F.sum(f"_n{x}").alias(f"_n{x}") for x in quarters], *[F.sum(f"_s{x}").alias(f"_s{x}") for x in quarters]
     )
-    seg = segments.select("customer_id", "segment")
-    joined = join_lookup(per_customer, seg, "customer_id", "inner")
+    rows = F.array(*[
+        F.struct(F.lit(int(x)).alias("quarter"), F.col(f"_n{x}").alias("_n"), F.col(f"_s{x}").alias("_s"))
+        for x in quarters
+    ])
     return (
-        joined.groupBy("segment", "quarter")
-        .agg(rounded(F.sum("_s")).alias("revenue"))
+        per_segment.select("segment", F.inline(rows))
+        .where(F.col("_n") > 0)
+        .select("segment", F.col("quarter").cast("int"), rounded(F.col("_s")).alias("revenue"))
         .orderBy("segment", "quarter")
     )
 
 
 def segment_change(
     known: DataFrame,
-    segments: DataFrame,
     base: Sequence[str] = BASE_MONTHS,
     current: Sequence[str] = CURRENT_MONTHS,
 ) -> DataFrame:
-    """Base versus current month-list revenue per segment, change_pct unrounded, nulls last.
+    """Base versus current month-list revenue per value-quantile segment, change_pct unrounded.
 
     A segment without rows in a period has null there; the change is null when a side
-    is null or the base is 0.
+    is null or the base is 0.  Nulls sort last.  Per-customer period sums are taken in
+    the same pass as spend, so no order row is joined to its segment.
     """
     m = F.col("month")
     in_b, in_c = m.isin(list(base)), m.isin(list(current))
-    per_customer = (
-        known.where(in_b | in_c)
-        .groupBy("customer_id")
+    extra = {
+        "_bn": F.count_if(in_b), "_bs": F.sum(F.when(in_b, as_money("revenue"))),
+        "_cn": F.count_if(in_c), "_cs": F.sum(F.when(in_c, as_money("revenue"))),
+    }
+    seg = quantile_segments(customer_spend(known, extra))
+    sums = (
+        seg.groupBy("segment")
         .agg(
-            F.count_if(in_b).alias("_bn"),
-            F.sum(F.when(in_b, as_money("revenue"))).alias("_bs"),
-            F.count_if(in_c).alias("_cn"),
-            F.sum(F.when(in_c, as_money("revenue"))).alias("_cs"),
+            F.sum("_bn").alias("_bn"), F.sum("_bs").alias("_bs"), F.sum("_cn").alias("_cn"), F.sum("_cs").alias("_cs")
+        )
+        .where((F.col("_bn") > 0) | (F.col("_cn") > 0))
+        .select(
+            "segment",
+            F.when(F.col("_bn") > 0, F.coalesce(F.col("_bs"), F.lit(0))).alias("_b"),
+            F.when(F.col("_cn") > 0, F.coalesce(F.col("_cs"), F.lit(0))).alias("_c"),
         )
-    )
-    seg = segments.select("customer_id", "segment")
-    joined = join_lookup(per_customer, seg, "customer_id", "left")
-    sums = joined.groupBy("segment").agg(
-        F.when(F.sum("_bn") > 0, F.coalesce(F.sum("_bs"), F.lit(0))).alias("_b"),
-        F.when(F.sum("_cn") > 0, F.coalesce(F.sum("_cs"), F.lit(0))).alias("_c"),
     )
     return sums.select(
         "segment",

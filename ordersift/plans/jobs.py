@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ordersift.operators import catalog, cleaning, compare, filters, profiling, segments, synth, upsert
 from ordersift.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA, RAW_COLUMNS
-from ordersift.session import work_dir
+from ordersift.session import checkpoint_root, work_dir
 from ordersift.sources import csv_files, export_lines
 from ordersift.sources.tables import publish_table, query_table as run_sql, read_order_export, read_table
 
@@ -112,8 +112,7 @@ def sql_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         "quarter_summary": run_sql(spark, report_sql("quarter_summary")),
         "category_change": run_sql(spark, report_sql("category_change")),
         "volume_vs_aov": run_sql(spark, report_sql("volume_vs_aov")),
-        "segment_quarter_revenue": segments.segment_quarter_revenue(
-            known, segments.ntile_segments(segments.customer_spend(known))),
+        "segment_quarter_revenue": segments.segment_quarter_revenue(known),
         "top_customers": run_sql(spark, report_sql("top_customers")),
     }
     parts = [_as_report(n, results[n].coalesce(1)) for n in REPORTS]
@@ -132,10 +131,10 @@ def analysis_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     row's values as JSON; ``print_report`` prints it.
     """
     raw = read_order_export(spark, data_dir)
+    checkpoint_root(spark)
     clean = cleaning.clean_orders(raw).checkpoint()
     done = filters.completed_orders(clean)
     known = filters.known_customers(done)
-    quantile = segments.quantile_segments(segments.customer_spend(known))
     sections = [
         ("shape", profiling.profile_shape(raw)),
         ("nulls", profiling.profile_nulls(raw)),
@@ -147,7 +146,7 @@ def analysis_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
         ("category_change", compare.category_change_aligned(done)),
         ("order_count_matrix", compare.order_count_matrix(done)),
         ("aov_matrix", compare.aov_matrix(done)),
-        ("segment_change", segments.segment_change(known, quantile)),
+        ("segment_change", segments.segment_change(known)),
     ]
     parts = [_as_report(n, df.coalesce(1)) for n, df in sections]
     out = parts[0]

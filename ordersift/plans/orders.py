@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordersift.operators.cleaning import clean_orders
 from ordersift.operators.filters import completed_orders, known_customers
+from ordersift.session import checkpoint_root
 from ordersift.sources.tables import read_order_export
 
 
@@ -23,3 +24,13 @@ def completed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def known(spark: SparkSession, data_dir: str) -> DataFrame:
     return known_customers(completed(spark, data_dir))
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate feeds several branches of a plan: each branch then
+    reads the written rows instead of recomputing the cleaning.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordersift.operators import cleaning, compare, filters, measures, ordering, profiling, segments
 from ordersift.operators.joins import join_lookup
-from ordersift.plans.orders import cleaned, completed, known, raw
+from ordersift.plans.orders import cleaned, completed, known, materialized, raw
 from ordersift.schema import BASE_MONTHS, CLEAN_COLUMNS, CURRENT_MONTHS, RAW_COLUMNS
 
 # --- period comparisons and trends -------------------------------------------------
@@ -81,30 +81,7 @@ def revenue_decline_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     quarter 2 revenue (within one dimension the contributions add up to the total's
     percent change).
     """
-    done = completed(spark, data_dir)
-    dims = compare.change_by_dimensions(done, ["category", "country", "payment_method", "channel"])
-    spend = segments.customer_spend(filters.known_customers(done))
-    seg = segments.ntile_segments(spend)
-    per_customer = (
-        filters.known_customers(done).where(F.col("quarter").isin(2, 3))
-        .groupBy("customer_id", "quarter").agg(F.sum(F.col("revenue").cast("decimal(20,6)")).alias("_s"))
-    )
-    seg_sums = (
-        join_lookup(per_customer, seg.select("customer_id", "segment"), "customer_id", "inner")
-        .groupBy("segment")
-        .agg(F.coalesce(F.sum(F.when(F.col("quarter") == 2, F.col("_s"))), F.lit(0)).alias("_b"),
-             F.coalesce(F.sum(F.when(F.col("quarter") == 3, F.col("_s"))), F.lit(0)).alias("_c"))
-        .select(F.lit("segment").alias("dimension"), F.col("segment").alias("value"), "_b", "_c")
-    )
-    total_q2 = done.where(F.col("quarter") == 2).agg(
-        F.sum(F.col("revenue").cast("decimal(20,6)")).cast("double")).scalar()
-    both = dims.unionByName(seg_sums)
-    b, c = F.col("_b").cast("double"), F.col("_c").cast("double")
-    return both.select(
-        "dimension", "value", b.alias("q2_revenue"), c.alias("q3_revenue"),
-        F.when(b != 0, F.lit(100.0) * (c - b) / b).alias("change_pct"),
-        F.when(total_q2 != 0, F.lit(100.0) * (c - b) / total_q2).alias("contribution_pts"),
-    ).orderBy("dimension", F.col("contribution_pts").asc_nulls_first(), "value")
+    return compare.revenue_decline_diagnosis(completed(spark, data_dir), segment_of=segments.ntile_segments)
 
 
 # --- customers and segments ------------------------------------------------------------
@@ -117,37 +94,37 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ntile_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known customers in three equal-count spend groups."""
-    return segments.ntile_segments(segments.customer_spend(known(spark, data_dir)))
+    seg = segments.ntile_segments(segments.customer_spend(known(spark, data_dir)))
+    return seg.select("customer_id", "total_spend", "segment")
 
 
 def quantile_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known customers in three spend groups cut at the 1/3 and 2/3 spend quantiles."""
-    return segments.quantile_segments(segments.customer_spend(known(spark, data_dir)))
+    seg = segments.quantile_segments(segments.customer_spend(known(spark, data_dir)))
+    return seg.select("customer_id", "total_spend", "segment")
 
 
 def join_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known-customer orders with their equal-count segment."""
-    k = known(spark, data_dir)
+    k = materialized(known(spark, data_dir))
     return segments.join_segments(k, segments.ntile_segments(segments.customer_spend(k)))
 
 
 def lookup_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known-customer orders labelled with their value-quantile segment."""
-    k = known(spark, data_dir)
+    k = materialized(known(spark, data_dir))
     return segments.lookup_segments(k, segments.quantile_segments(segments.customer_spend(k)))
 
 
 def segment_quarter_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue of equal-count spend segments in quarters 2 and 3."""
-    k = known(spark, data_dir)
-    return segments.segment_quarter_revenue(k, segments.ntile_segments(segments.customer_spend(k)))
+    return segments.segment_quarter_revenue(known(spark, data_dir))
 
 
 def segment_change(spark: SparkSession, data_dir: str, base: Sequence[str] = BASE_MONTHS,
                    current: Sequence[str] = CURRENT_MONTHS) -> DataFrame:
     """Base versus current month-list revenue per value-quantile segment."""
-    k = known(spark, data_dir)
-    return segments.segment_change(k, segments.quantile_segments(segments.customer_spend(k)), base, current)
+    return segments.segment_change(known(spark, data_dir), base, current)
 
 
 def top_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
