@@ -151,36 +151,67 @@ def replace_group_outliers(
     return joined.withColumn(column, fixed).select(*df.columns)
 
 
-def repair_prices(
-    df: DataFrame,
-    column: str = "unit_price",
-    by: str = "category",
-    q: float = OUTLIER_QUANTILE,
-    factor: float = OUTLIER_FACTOR,
-    *,
-    rows_bound: int | None = None,
+def price_counts(df: DataFrame, column: str = "unit_price", by: str = "category") -> DataFrame:
+    """(group, price, rows) over ``df``: everything the price statistics need.
+
+    Counts from separate batches can be unioned and summed again, which is how the
+    streaming jobs keep the statistics current.
+    """
+    return _value_counts(df, column, by)
+
+
+def price_stats(
+    counts: DataFrame, column: str = "unit_price", by: str = "category", q: float = OUTLIER_QUANTILE
 ) -> DataFrame:
-    """Median imputation followed by outlier replacement, reading the data once.
+    """Per group: ``_median`` of the prices and ``_upper``, the ``q`` quantile after imputation.
 
-    The outlier quantile is taken after imputation, i.e. over the group's values plus
-    one copy of the median per missing value.  Both statistics come from the compact
-    (group, value, count) table: the median from the non-null counts, the upper
-    quantile from those counts plus a (median, missing count) entry.  Imputation does
-    not move the median, so the same median serves both steps.
+    ``counts`` holds (group, price, rows), possibly several rows per (group, price).
+    The upper quantile is taken over the group's prices plus one copy of the median
+    per missing price; imputation does not move the median.
     """
-    counts = _value_counts(df, column, by)
+    counts = counts.groupBy(by, column).agg(F.sum(_N).alias(_N))
     med = _quantiles(counts, column, by, [0.5], ["_median"])
     missing = counts.where(F.col(column).isNull()).select(by, _N)
     imputed = missing.join(med, by).select(by, F.col("_median").alias(column), _N)
     present = counts.where(F.col(column).isNotNull()).select(by, column, _N)
     upper = _quantiles(present.unionByName(imputed), column, by, [q], ["_upper"])
-    stats = med.join(upper, by, "left")
+    return med.join(upper, by, "left")
+
+
+def apply_price_stats(
+    df: DataFrame,
+    stats: DataFrame,
+    column: str = "unit_price",
+    by: str = "category",
+    factor: float = OUTLIER_FACTOR,
+    *,
+    rows_bound: int | None = None,
+) -> DataFrame:
+    """Fill missing prices with the group median, then replace prices above factor x upper."""
     joined = join_lookup(df, stats, by, "left", rows_bound=_bound(df, by, rows_bound))
     filled = F.coalesce(F.col(column), F.col("_median"))
     fixed = F.when(filled > F.lit(factor) * F.col("_upper"), F.col("_median")).otherwise(filled)
     return joined.withColumn(column, fixed).select(*df.columns)
 
 
+def repair_prices(
+    df: DataFrame,
+    column: str = "unit_price",
+    by: str = "category",
+    q: float = OUTLIER_QUANTILE,
+    factor: float = OUTLIER_FACTOR,
+    *,
+    rows_bound: int | None = None,
+) -> DataFrame:
+    """Median imputation followed by outlier replacement, reading the data once.
+
+    Both statistics come from the compact (group, price, count) table, which is small
+    however many rows share a group, and are joined back with a checked broadcast.
+    """
+    stats = price_stats(price_counts(df, column, by), column, by, q)
+    return apply_price_stats(df, stats, column, by, factor, rows_bound=rows_bound)
+
+
 def standardize(df: DataFrame) -> DataFrame:
     """Row-local cleaning: labels, placeholders, country aliases, dates and fills."""
     return (

@@ -520,3 +520,12 @@ SELECT dimension, value, q2_revenue, q3_revenue,
        CASE WHEN t <> 0 THEN 100.0 * (q3_revenue - q2_revenue) / t END AS contribution_pts
 FROM per_value, total
 """
+
+# One row per distinct 11-column raw row with its earliest export time.
+EARLIEST_EXPORTS = """
+SELECT order_id, customer_id, order_date, category, product_name, unit_price, quantity,
+       country, payment_method, channel, order_status, min(exported_at) AS exported_at
+FROM order_export
+GROUP BY order_id, customer_id, order_date, category, product_name, unit_price, quantity,
+         country, payment_method, channel, order_status
+"""
