@@ -165,17 +165,26 @@ def price_stats(
 ) -> DataFrame:
     """Per group: ``_median`` of the prices and ``_upper``, the ``q`` quantile after imputation.
 
-    ``counts`` holds (group, price, rows), possibly several rows per (group, price).
-    The upper quantile is taken over the group's prices plus one copy of the median
-    per missing price; imputation does not move the median.
+    ``counts`` holds (group, price, rows), possibly several rows per (group, price),
+    null prices included.  The first aggregation gives each group's median and its
+    number of missing prices k; the second takes the upper quantile over the counts
+    plus a (median, k) entry, i.e. over the prices as they are after imputation
+    (``percentile`` skips null values and zero frequencies).  Imputation does not move
+    the median, so the same median serves both steps.  Both aggregations read the
+    same count table, without filters, so its exchange is computed once.
     """
-    counts = counts.groupBy(by, column).agg(F.sum(_N).alias(_N))
-    med = _quantiles(counts, column, by, [0.5], ["_median"])
-    missing = counts.where(F.col(column).isNull()).select(by, _N)
-    imputed = missing.join(med, by).select(by, F.col("_median").alias(column), _N)
-    present = counts.where(F.col(column).isNotNull()).select(by, column, _N)
-    upper = _quantiles(present.unionByName(imputed), column, by, [q], ["_upper"])
-    return med.join(upper, by, "left")
+    c = F.col(column)
+    med = counts.groupBy(by).agg(
+        F.percentile(c, F.lit(0.5), F.col(_N)).alias("_median"),
+        F.coalesce(F.sum(F.when(c.isNull(), F.col(_N))), F.lit(0)).alias("_missing"),
+    )
+    values = counts.select(by, column, F.col(_N).cast("long").alias(_N), F.lit(None).cast("double").alias("_median"))
+    imputed = med.select(by, F.col("_median").alias(column), F.col("_missing").cast("long").alias(_N), "_median")
+    both = values.unionByName(imputed)
+    return both.groupBy(by).agg(
+        F.max("_median").alias("_median"),
+        F.percentile(c, F.lit(float(q)), F.col(_N)).alias("_upper"),
+    ).where(F.col("_median").isNotNull())
 
 
 def apply_price_stats(
