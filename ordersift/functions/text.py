@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 # A maximal run of letters, or a maximal run of anything else.
 _RUNS = r"\p{L}+|\P{L}+"
+# Plain labels: ASCII words (letters only, or only '&') joined by single spaces, with
+# nothing at either end.  For these, ``initcap`` already gives the title case.
+_PLAIN = r"^[A-Za-z]+(?: (?:[A-Za-z]+|&))*$"
 
 
 def strip_unicode(col: Column | str) -> Column:
@@ -30,5 +33,11 @@ def title_case(col: Column | str) -> Column:
 
 
 def normalize_label(col: Column | str) -> Column:
-    """Trim, then title-case: the spelling every label variant is mapped to."""
-    return title_case(strip_unicode(col))
+    """Trim, then title-case: the spelling every label variant is mapped to.
+
+    Most labels are plain ASCII words; those take ``initcap`` directly, which gives
+    the same result as the general path and is many times cheaper than the Unicode
+    regular expressions and array functions the general path needs.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(c.rlike(_PLAIN), F.initcap(c)).otherwise(title_case(strip_unicode(c)))
