@@ -10,6 +10,8 @@ joined back with a broadcast whose size is checked first.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -232,7 +234,12 @@ def standardize(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_orders(raw: DataFrame, *, rows_bound: int | None = None) -> DataFrame:
+def clean_orders(
+    raw: DataFrame,
+    *,
+    rows_bound: int | None = None,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """The whole cleaning pipeline: raw export (11 or more columns) to 15 cleaned columns.
 
     1. drop exact repeats of the 11 order columns (null equals null);
@@ -243,10 +250,17 @@ def clean_orders(raw: DataFrame, *, rows_bound: int | None = None) -> DataFrame:
 
     ``rows_bound`` bounds the number of categories; by default it is read off the raw
     category column, which has at least as many distinct values as the cleaned one.
+
+    ``stage``, if given, materialises the deduplicated, standardised rows (for example by
+    writing them to a shared folder and reading them back).  The price statistics and the
+    repaired rows both read that table, so the deduplicating shuffle runs once instead of
+    once per branch, and the statistics read only the two columns they need.
     """
     bound = _bound(raw, "category", rows_bound)
-    deduped = drop_exact_duplicates(raw)
-    repaired = repair_prices(standardize(deduped), rows_bound=bound)
+    standardized = standardize(drop_exact_duplicates(raw))
+    if stage is not None:
+        standardized = stage(standardized)
+    repaired = repair_prices(standardized, rows_bound=bound)
     dated = repaired.where(F.col("order_date").isNotNull())
     return add_revenue_calendar(dated).select(*CLEAN_COLUMNS)
 

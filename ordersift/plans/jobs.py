@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ordersift.operators import catalog, cleaning, compare, filters, profiling, segments, synth, upsert
 from ordersift.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA, RAW_COLUMNS
+from ordersift.plans.orders import clean
 from ordersift.session import checkpoint_root, work_dir
 from ordersift.sources import csv_files, export_lines
 from ordersift.sources.tables import publish_table, query_table as run_sql, read_order_export, read_table
@@ -46,7 +47,7 @@ def clean_orders_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     out = _out(spark, out_dir, "clean_orders_job")
     raw = read_order_export(spark, data_dir)
-    published = publish_cleaned(spark, cleaning.clean_orders(raw), f"{out}/table", table)
+    published = publish_cleaned(spark, clean(raw), f"{out}/table", table)
     csv_files.write_csv(published, f"{out}/cleaned_csv")
     csv_files.write_csv(filters.completed_orders(published), f"{out}/bi_extract")
     cleaning.cleaning_audit(raw).write.mode("overwrite").json(f"{out}/audit")
@@ -57,13 +58,13 @@ def publish_orders_table(spark: SparkSession, data_dir: str, out_dir: str | None
                          table: str = PUBLISHED_TABLE) -> DataFrame:
     """Publish cleaned orders (all statuses) as a partitioned SQL table, replacing any earlier one."""
     out = _out(spark, out_dir, "published")
-    return publish_cleaned(spark, cleaning.clean_orders(read_order_export(spark, data_dir)), f"{out}/table", table)
+    return publish_cleaned(spark, clean(read_order_export(spark, data_dir)), f"{out}/table", table)
 
 
 def bi_extract_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write completed cleaned orders as a CSV extract with a header; returns it read back."""
     out = _out(spark, out_dir, "bi_extract")
-    done = filters.completed_orders(cleaning.clean_orders(read_order_export(spark, data_dir)))
+    done = filters.completed_orders(clean(read_order_export(spark, data_dir)))
     csv_files.write_csv(done, f"{out}/bi_extract")
     return csv_files.read_csv(spark, f"{out}/bi_extract", CLEAN_SCHEMA)
 
@@ -84,7 +85,7 @@ def query_table(spark: SparkSession, data_dir: str, sql: str | None = None, out_
                 table: str = PUBLISHED_TABLE) -> DataFrame:
     """Run SQL text (default: the category change report) over the published cleaned orders."""
     out = _out(spark, out_dir, "query_table")
-    publish_cleaned(spark, cleaning.clean_orders(read_order_export(spark, data_dir)), f"{out}/table", table)
+    publish_cleaned(spark, clean(read_order_export(spark, data_dir)), f"{out}/table", table)
     return run_sql(spark, sql if sql is not None else report_sql("category_change"))
 
 
@@ -105,7 +106,7 @@ def sql_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     equal-count segments rather than a window over one partition.
     """
     out = _out(spark, out_dir, "sql_report_job")
-    published = publish_cleaned(spark, cleaning.clean_orders(read_order_export(spark, data_dir)), f"{out}/table", table)
+    published = publish_cleaned(spark, clean(read_order_export(spark, data_dir)), f"{out}/table", table)
     done = filters.completed_orders(published)
     known = filters.known_customers(done)
     results = {
@@ -132,15 +133,15 @@ def analysis_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = read_order_export(spark, data_dir)
     checkpoint_root(spark)
-    clean = cleaning.clean_orders(raw).checkpoint()
-    done = filters.completed_orders(clean)
+    tidy = clean(raw).checkpoint()
+    done = filters.completed_orders(tidy)
     known = filters.known_customers(done)
     sections = [
         ("shape", profiling.profile_shape(raw)),
         ("nulls", profiling.profile_nulls(raw)),
         ("duplicate_rows", profiling.count_duplicate_rows(raw)),
         ("duplicate_order_ids", profiling.count_duplicate_keys(raw)),
-        ("nulls_after_cleaning", profiling.profile_nulls(clean, sort=False)),
+        ("nulls_after_cleaning", profiling.profile_nulls(tidy, sort=False)),
         ("monthly_revenue", compare.monthly_revenue(done)),
         ("total_period_change", compare.total_period_change(done)),
         ("category_change", compare.category_change_aligned(done)),
@@ -192,7 +193,7 @@ def clean_export_files_job(spark: SparkSession, data_dir: str, out_dir: str | No
     out = _out(spark, out_dir, "clean_export_files")
     accepted = load_export_files(spark, data_dir, out_dir=f"{out}/load")
     rows = accepted.select(*ORDER_COLUMNS)
-    return publish_cleaned(spark, cleaning.clean_orders(rows), f"{out}/table", table)
+    return publish_cleaned(spark, clean(rows), f"{out}/table", table)
 
 
 # --- catalog, upserts, generators -------------------------------------------------------
@@ -202,7 +203,7 @@ def validate_orders_against_catalog(spark: SparkSession, data_dir: str, out_dir:
     """Cleaned orders whose product, category or price disagree with the catalog; written to a quarantine."""
     out = _out(spark, out_dir, "catalog_check")
     flagged = catalog.validate_orders_against_catalog(
-        cleaning.clean_orders(read_order_export(spark, data_dir)), read_table(spark, data_dir, "product_catalog"))
+        clean(read_order_export(spark, data_dir)), read_table(spark, data_dir, "product_catalog"))
     flagged.write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 
@@ -230,7 +231,7 @@ def upsert_latest_orders(spark: SparkSession, data_dir: str, batches: int = 4, o
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_orders(read_order_export(spark, data_dir))
+    return clean(read_order_export(spark, data_dir))
 
 
 def inject_outliers(spark: SparkSession, data_dir: str, column: str = "unit_price", rate: float = 0.01,

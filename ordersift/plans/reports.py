@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordersift.operators import cleaning, compare, filters, measures, ordering, profiling, segments
 from ordersift.operators.joins import join_lookup
-from ordersift.plans.orders import cleaned, completed, known, materialized, raw
+from ordersift.plans.orders import clean, cleaned, completed, known, materialized, raw
 from ordersift.schema import BASE_MONTHS, CLEAN_COLUMNS, CURRENT_MONTHS, RAW_COLUMNS
 
 # --- period comparisons and trends -------------------------------------------------
@@ -334,7 +334,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and distinct values per column before and after cleaning."""
     r = raw(spark, data_dir)
-    return profiling.cleaning_quality_report(r, cleaning.clean_orders(r))
+    return profiling.cleaning_quality_report(r, clean(r))
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
