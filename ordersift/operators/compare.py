@@ -79,28 +79,31 @@ def category_quarter_revenue(
 
 def category_change(
     completed: DataFrame,
-    by: str = "category",
+    by: str | Sequence[str] = "category",
     base: int = BASE_QUARTER,
     current: int = CURRENT_QUARTER,
 ) -> DataFrame:
     """Base-quarter versus current-quarter revenue per group, worst change first.
 
-    A group appears if it has rows in either quarter (a null group is its own row).
-    A quarter without rows counts as 0.  Totals are rounded to 2 decimals, the percent
-    change (from unrounded totals) to 1 decimal and is null when the base is 0.
+    ``by`` is one column or several (for example category and product, to drill into a
+    declining category).  A group appears if it has rows in either quarter (a null
+    group is its own row).  A quarter without rows counts as 0.  Totals are rounded to
+    2 decimals, the percent change (from unrounded totals) to 1 decimal and is null
+    when the base is 0.
     """
+    keys = [by] if isinstance(by, str) else list(by)
     q = F.col("quarter")
     base_name, cur_name = f"q{base}_revenue", f"q{current}_revenue"
-    sums = completed.where(q.isin(base, current)).groupBy(by).agg(
+    sums = completed.where(q.isin(base, current)).groupBy(*keys).agg(
         F.coalesce(_sum_where(q == base), F.lit(0)).alias("_b"),
         F.coalesce(_sum_where(q == current), F.lit(0)).alias("_c"),
     )
     return sums.select(
-        by,
+        *keys,
         rounded(F.col("_b")).alias(base_name),
         rounded(F.col("_c")).alias(cur_name),
         F.round(percent_change(F.col("_b"), F.col("_c")), 1).alias("pct_change"),
-    ).orderBy(F.col("pct_change").asc_nulls_first(), F.col(by).asc_nulls_first())
+    ).orderBy(F.col("pct_change").asc_nulls_first(), *[F.col(k).asc_nulls_first() for k in keys])
 
 
 def align_periods(

@@ -64,6 +64,19 @@ SELECT category, CAST(round(b, 2) AS DOUBLE) AS q2_revenue, CAST(round(c, 2) AS
 FROM sums ORDER BY pct_change ASC NULLS FIRST, category NULLS FIRST
 """
 
+# The same comparison per product within each category.
+PRODUCT_CHANGE = """
+, sums AS (
+    SELECT category, product_name,
+           coalesce(sum(CAST(revenue AS DECIMAL(20, 6))) FILTER (WHERE quarter = 2), 0) AS b,
+           coalesce(sum(CAST(revenue AS DECIMAL(20, 6))) FILTER (WHERE quarter = 3), 0) AS c
+    FROM completed WHERE quarter IN (2, 3) GROUP BY category, product_name
+)
+SELECT category, product_name, CAST(round(b, 2) AS DOUBLE) AS q2_revenue, CAST(round(c, 2) AS DOUBLE) AS q3_revenue,
+       round(CASE WHEN b <> 0 THEN 100.0 * (CAST(c AS DOUBLE) - CAST(b AS DOUBLE)) / CAST(b AS DOUBLE) END, 1) AS pct_change
+FROM sums ORDER BY pct_change ASC NULLS FIRST, category NULLS FIRST, product_name NULLS FIRST
+"""
+
 _ALIGNED_SUMS = """
 , sums AS (
     SELECT category,

@@ -46,6 +46,14 @@ def category_change(spark: SparkSession, data_dir: str, by: str = "category") ->
     return compare.category_change(completed(spark, data_dir), by)
 
 
+def product_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarter 2 versus quarter 3 revenue per product within each category, worst first.
+
+    Drills into a declining category: shows whether a few products or all of them fell.
+    """
+    return compare.category_change(completed(spark, data_dir), ["category", "product_name"])
+
+
 def align_periods(spark: SparkSession, data_dir: str, base: Sequence[str] = BASE_MONTHS,
                   current: Sequence[str] = CURRENT_MONTHS) -> DataFrame:
     """Base and current month-list revenue per category over the union of categories."""

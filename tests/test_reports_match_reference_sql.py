@@ -14,6 +14,7 @@ CASES = {
     "quarter_summary": (reports.quarter_summary, R.QUARTER_SUMMARY),
     "category_quarter_revenue": (reports.category_quarter_revenue, R.CATEGORY_QUARTER_REVENUE),
     "category_change": (reports.category_change, R.CATEGORY_CHANGE),
+    "product_change": (reports.product_change, R.PRODUCT_CHANGE),
     "category_change_aligned": (reports.category_change_aligned, R.CATEGORY_CHANGE_ALIGNED),
     "align_periods": (reports.align_periods, R.ALIGN_PERIODS),
     "order_count_matrix": (reports.order_count_matrix, R.ORDER_COUNT_MATRIX),
@@ -87,7 +88,7 @@ def test_matches_reference_sql(spark, small_dir, name):
     assert_same_rows(got, want)
 
 
-@pytest.mark.parametrize("name", ["category_change", "dashboard_refresh", "ntile_segments", "quantile_segments",
+@pytest.mark.parametrize("name", ["category_change", "product_change", "dashboard_refresh", "ntile_segments", "quantile_segments",
                                   "cleaning_audit", "upsert_latest_orders", "sort_rows", "conflicting_order_ids"])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     got, want = _frames(spark, odd_dir, name)
