@@ -274,3 +274,29 @@ def revenue_decline_diagnosis(
         F.when(b != 0, F.lit(100.0) * (c - b) / b).alias("change_pct"),
         F.when(total_base != 0, F.lit(100.0) * (c - b) / total_base).alias("contribution_pts"),
     ).orderBy("dimension", F.col("contribution_pts").asc_nulls_first(), "value")
+
+
+def return_rates(completed: DataFrame, by: str = "category", period: str = "month",
+                 returned: str = "Returned") -> DataFrame:
+    """Per group and period: completed and returned rows and revenue, and the return shares.
+
+    Returns count as positive revenue, so a rise in returns can hide inside a flat
+    total; this report shows it.  One aggregation, combined map-side before the shuffle.
+    Revenue sums are exact and unrounded (0 when every value is null); ``return_rate``
+    is returned over completed rows, ``returned_revenue_share`` returned over total
+    revenue, null when the total is 0.
+    """
+    is_returned = F.col("order_status") == F.lit(returned)
+    sums = completed.groupBy(by, period).agg(
+        F.count(F.lit(1)).alias("completed_orders"),
+        F.count_if(is_returned).alias("returned_orders"),
+        F.coalesce(exact_sum("revenue"), F.lit(0)).alias("_rev"),
+        F.coalesce(exact_sum(F.when(is_returned, F.col("revenue"))), F.lit(0)).alias("_ret"),
+    )
+    return sums.select(
+        by, period, "completed_orders", "returned_orders",
+        ratio(F.col("returned_orders"), F.col("completed_orders")).alias("return_rate"),
+        to_double(F.col("_rev")).alias("revenue"),
+        to_double(F.col("_ret")).alias("returned_revenue"),
+        ratio(F.col("_ret"), F.col("_rev")).alias("returned_revenue_share"),
+    ).orderBy(F.col(by).asc_nulls_first(), F.col(period).asc_nulls_first())

@@ -77,6 +77,21 @@ SELECT category, product_name, CAST(round(b, 2) AS DOUBLE) AS q2_revenue, CAST(r
 FROM sums ORDER BY pct_change ASC NULLS FIRST, category NULLS FIRST, product_name NULLS FIRST
 """
 
+# Completed and returned rows and revenue per category and month, with the return shares.
+RETURN_RATE_BY_CATEGORY = """
+, sums AS (
+    SELECT category, month, count(*) AS n, count(*) FILTER (WHERE order_status = 'Returned') AS r,
+           coalesce(sum(CAST(revenue AS DECIMAL(20, 6))), 0) AS rev,
+           coalesce(sum(CAST(revenue AS DECIMAL(20, 6))) FILTER (WHERE order_status = 'Returned'), 0) AS ret
+    FROM completed GROUP BY category, month
+)
+SELECT category, month, CAST(n AS BIGINT) AS completed_orders, CAST(r AS BIGINT) AS returned_orders,
+       CAST(r AS DOUBLE) / CAST(n AS DOUBLE) AS return_rate,
+       CAST(rev AS DOUBLE) AS revenue, CAST(ret AS DOUBLE) AS returned_revenue,
+       CASE WHEN rev <> 0 THEN CAST(ret AS DOUBLE) / CAST(rev AS DOUBLE) END AS returned_revenue_share
+FROM sums ORDER BY category NULLS FIRST, month NULLS FIRST
+"""
+
 _ALIGNED_SUMS = """
 , sums AS (
     SELECT category,

@@ -54,6 +54,11 @@ def product_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.category_change(completed(spark, data_dir), ["category", "product_name"])
 
 
+def return_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of completed rows and revenue that are returns, per category and month."""
+    return compare.return_rates(completed(spark, data_dir))
+
+
 def align_periods(spark: SparkSession, data_dir: str, base: Sequence[str] = BASE_MONTHS,
                   current: Sequence[str] = CURRENT_MONTHS) -> DataFrame:
     """Base and current month-list revenue per category over the union of categories."""
