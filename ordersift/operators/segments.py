@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersift.functions.money import as_money, exact_sum, percent_change, rounded, to_double
@@ -200,3 +200,25 @@ def top_customers(known: DataFrame, k: int = 10) -> DataFrame:
         .orderBy(F.col("lifetime_revenue").desc_nulls_last(), F.col("customer_id"))
         .limit(k)
     )
+
+
+def new_vs_returning_revenue(known: DataFrame) -> DataFrame:
+    """Per year and quarter: customers, orders and revenue of new versus returning customers.
+
+    A customer is "New" in the quarter of their first completed order and "Returning"
+    in every later one, which tells revenue lost to fewer first orders from revenue
+    lost to churn.  Rows are first summed per (customer, year, quarter), combined
+    map-side, so the per-customer window that finds the first quarter sees at most one
+    row per quarter, however many orders a single customer places.
+    """
+    per_quarter = known.groupBy("customer_id", "year", "quarter").agg(
+        exact_sum("revenue").alias("_rev"), F.count(F.lit(1)).alias("_n"))
+    period = F.col("year") * 10 + F.col("quarter")
+    first = F.min(period).over(Window.partitionBy("customer_id"))
+    typed = per_quarter.withColumn(
+        "customer_type", F.when(period == first, F.lit("New")).otherwise(F.lit("Returning")))
+    return typed.groupBy("year", "quarter", "customer_type").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("_n").alias("orders"),
+        to_double(F.coalesce(F.sum("_rev"), F.lit(0))).alias("revenue"),
+    ).orderBy("year", "quarter", "customer_type")

@@ -92,6 +92,20 @@ SELECT category, month, CAST(n AS BIGINT) AS completed_orders, CAST(r AS BIGINT)
 FROM sums ORDER BY category NULLS FIRST, month NULLS FIRST
 """
 
+# Quarterly revenue of identified customers, split by whether the quarter holds their first order.
+NEW_VS_RETURNING_REVENUE = """
+, per_quarter AS (
+    SELECT customer_id, year, quarter, count(*) AS n, sum(CAST(revenue AS DECIMAL(20, 6))) AS rev,
+           min(year * 10 + quarter) OVER (PARTITION BY customer_id) AS first_period
+    FROM known GROUP BY customer_id, year, quarter
+)
+SELECT CAST(year AS INTEGER) AS year, CAST(quarter AS INTEGER) AS quarter,
+       CASE WHEN year * 10 + quarter = first_period THEN 'New' ELSE 'Returning' END AS customer_type,
+       CAST(count(*) AS BIGINT) AS customers, CAST(sum(n) AS BIGINT) AS orders,
+       CAST(coalesce(sum(rev), 0) AS DOUBLE) AS revenue
+FROM per_quarter GROUP BY ALL ORDER BY year, quarter, customer_type
+"""
+
 _ALIGNED_SUMS = """
 , sums AS (
     SELECT category,

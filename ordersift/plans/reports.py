@@ -54,6 +54,11 @@ def product_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.category_change(completed(spark, data_dir), ["category", "product_name"])
 
 
+def new_vs_returning_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly revenue of identified customers split into first-time and returning customers."""
+    return segments.new_vs_returning_revenue(known(spark, data_dir))
+
+
 def return_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of completed rows and revenue that are returns, per category and month."""
     return compare.return_rates(completed(spark, data_dir))

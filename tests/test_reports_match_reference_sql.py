@@ -16,6 +16,7 @@ CASES = {
     "category_change": (reports.category_change, R.CATEGORY_CHANGE),
     "product_change": (reports.product_change, R.PRODUCT_CHANGE),
     "return_rate_by_category": (reports.return_rate_by_category, R.RETURN_RATE_BY_CATEGORY),
+    "new_vs_returning_revenue": (reports.new_vs_returning_revenue, R.NEW_VS_RETURNING_REVENUE),
     "category_change_aligned": (reports.category_change_aligned, R.CATEGORY_CHANGE_ALIGNED),
     "align_periods": (reports.align_periods, R.ALIGN_PERIODS),
     "order_count_matrix": (reports.order_count_matrix, R.ORDER_COUNT_MATRIX),
@@ -89,7 +90,7 @@ def test_matches_reference_sql(spark, small_dir, name):
     assert_same_rows(got, want)
 
 
-@pytest.mark.parametrize("name", ["category_change", "product_change", "return_rate_by_category", "dashboard_refresh", "ntile_segments", "quantile_segments",
+@pytest.mark.parametrize("name", ["category_change", "product_change", "return_rate_by_category", "new_vs_returning_revenue", "dashboard_refresh", "ntile_segments", "quantile_segments",
                                   "cleaning_audit", "upsert_latest_orders", "sort_rows", "conflicting_order_ids"])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     got, want = _frames(spark, odd_dir, name)
