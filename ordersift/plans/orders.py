@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordersift.operators.cleaning import clean_orders
 from ordersift.operators.filters import completed_orders, known_customers
-from ordersift.session import checkpoint_root, work_dir
+from ordersift.session import checkpoint_root, staged
 from ordersift.sources.tables import read_order_export
 
 
@@ -14,20 +14,9 @@ def raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_order_export(spark, data_dir)
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder under the shared checkpoint directory and read it back.
-
-    Cuts the lineage like a checkpoint, but stays columnar: later readers prune columns
-    and push filters into the scan.
-    """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def clean(raw_rows: DataFrame) -> DataFrame:
     """``clean_orders`` with the deduplicated, standardised rows written once and reused."""
-    return clean_orders(raw_rows, stage=lambda df: written(df, "standardized"))
+    return clean_orders(raw_rows, stage=lambda df: staged(df, "standardized"))
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:

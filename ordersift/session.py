@@ -2,8 +2,9 @@
 
 Lineage is cut and job outputs are written under the shared folder named by the
 session's checkpoint directory (``spark.checkpoint.dir``), so every executor can
-reach them.  Only when the session names none (a local run) is a fresh temporary
-folder taken and set as the checkpoint directory.
+reach them.  A session that runs on one machine may leave it unset; then a fresh
+temporary folder is taken.  On a cluster a missing setting is an error, because
+executors cannot read each other's local folders.
 """
 
 from __future__ import annotations
@@ -11,17 +12,22 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Folders written by ``staged`` in this process, by application id.
+_STAGED: dict[str, list[str]] = {}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory, setting a local one only if none is set."""
+    """The session's checkpoint directory; a temporary one is set only for a local master."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="ordersift-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
@@ -30,3 +36,30 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder path, unique to this call, under the shared checkpoint directory."""
     return f"{checkpoint_root(spark)}/ordersift/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and return a reader of it.
+
+    Cuts the lineage like a checkpoint, computes the rows once, and stays columnar:
+    later readers prune columns and push filters into the scan.  ``remove_staged``
+    deletes the folders when their readers are done.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    _STAGED.setdefault(spark.sparkContext.applicationId, []).append(path)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_staged(spark: SparkSession) -> int:
+    """Delete every folder that ``staged`` wrote in this application; returns their number.
+
+    Call it once results that read them have been written or collected.
+    """
+    paths = _STAGED.pop(spark.sparkContext.applicationId, [])
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in paths:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(hadoop).delete(folder, True)
+    return len(paths)
