@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersift.llm.words import SPACE_RUN, bound, covered, gram_hashes, spaced_words
+from ordersift.llm.words import NOT_SPACE, bound, covered, gram_hashes, spaced_words
 from ordersift.session import staged
 
 SYMBOLS = r"[#*$%&|<>]"
@@ -51,14 +51,14 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     value = F.coalesce(F.col(text), F.lit(""))
     with_words = docs.withColumn("_words", spaced_words(F.col(text))).withColumn(
-        "_lines", F.filter(F.split(value, "\n"), lambda line: F.length(F.regexp_replace(line, SPACE_RUN, "")) > 0)
+        "_lines", F.filter(F.split(value, "\n"), lambda line: line.rlike(NOT_SPACE))
     )
     return (
         with_words.withColumn("_grams", gram_hashes(F.col("_words"), 3))
         .withColumns(
             {
                 "n_words": F.size("_words").cast("bigint"),
-                "word_chars": F.length(F.regexp_replace(value, SPACE_RUN, "")).cast("bigint"),
+                "word_chars": F.length(F.array_join("_words", "")).cast("bigint"),
                 "n_symbols": F.regexp_count(value, F.lit(SYMBOLS)).cast("bigint"),
                 "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint"),
                 "n_repeat_words": repeated_gram_words(F.col("_grams"), 3),

@@ -14,26 +14,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersift.llm.words import alphanumeric_words, covered, gram_hashes
+from ordersift.llm.words import alphanumeric_words, bound, covered, gram_hashes
 from ordersift.session import staged
 
 
 def fingerprints(words: Column, window: int) -> Column:
-    """The smallest gram hash of each window; repeated neighbours are kept once.
+    """The smallest gram hash of each window, each value once.
 
-    ``words`` must be a plain column.  Grams have about half a window's words.
+    ``words`` must be a plain column or bound.  Grams have half a window's words.
     """
     gram = (window + 1) // 2
     per_window = window - gram + 1
     hashes = gram_hashes(words, gram)
-    tails = F.transform(
-        F.array(hashes),
-        lambda h: F.transform(
+
+    def smallest(h: Column) -> Column:
+        return F.transform(
             F.slice(h, F.lit(1), F.greatest(F.size(h) - (per_window - 1), F.lit(0))),
             lambda first, i: F.least(first, *[F.get(h, i + step) for step in range(1, per_window)]),
-        ),
-    )
-    return F.array_distinct(F.element_at(tails, 1))
+        )
+
+    return F.array_distinct(bound(hashes, smallest))
 
 
 def _item_windows(items: DataFrame, item_id: str, text: str, window: int) -> DataFrame:
@@ -45,16 +45,16 @@ def _item_windows(items: DataFrame, item_id: str, text: str, window: int) -> Dat
     )
 
 
-def _per_length(words: Column, lengths: list[int]) -> Column:
+def _per_length(all_words: Column, lengths: list[int]) -> Column:
     """(length, gram, start) of every run of each given length."""
 
-    def runs(n: int) -> Column:
+    def runs(words: Column, n: int) -> Column:
         return F.transform(
             gram_hashes(words, n),
             lambda gram, i: F.struct(F.lit(n).alias("length"), gram.alias("gram"), i.cast("bigint").alias("start")),
         )
 
-    return F.concat(*[runs(n) for n in lengths])
+    return bound(all_words, lambda words: F.concat(*[runs(words, n) for n in lengths]))
 
 
 def find_contamination(
@@ -80,7 +80,9 @@ def find_contamination(
 
     def keys(words: Column) -> Column:
         """What candidates are found by: fingerprints, and whole grams for short items."""
-        return F.array_distinct(F.concat(fingerprints(words, window), *[gram_hashes(words, n) for n in short]))
+        return bound(
+            words, lambda w: F.array_distinct(F.concat(fingerprints(w, window), *[gram_hashes(w, n) for n in short]))
+        )
 
     known = staged(
         items.select(F.explode(keys(F.col("words"))).alias("key")).distinct().withColumn("shared", F.lit(True)),

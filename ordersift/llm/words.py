@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # ASCII white space between words: tab, line feed, vertical tab, form feed, carriage return, space.
 SPACE_RUN = r"[\x20\x09-\x0D]+"
+NOT_SPACE = r"[^\x20\x09-\x0D]"
 # Everything ASCII that is neither a digit nor a lower-case letter.
 NOT_ALPHANUMERIC_RUN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -43,7 +44,7 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
 def gram_hashes(words: Column, size: int) -> Column:
     """Hash of each run of ``size`` consecutive words; empty for shorter lists.
 
-    ``words`` must be a plain column, so that looking up a word costs no recomputation.
+    ``words`` must be a plain column or bound, so that looking up a word costs no recomputation.
     """
     starts = F.slice(words, F.lit(1), F.greatest(F.size(words) - (size - 1), F.lit(0)))
     return F.transform(
