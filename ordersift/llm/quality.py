@@ -17,6 +17,9 @@ from ordersift.llm import boosting
 from ordersift.llm.batches import text_pieces
 from ordersift.session import staged
 
+# The score from which a document counts as good.
+GOOD = 0.7
+
 # Kinds of bytes: what each document's characters are counted by.
 KINDS = {
     "lower": b"abcdefghijklmnopqrstuvwxyz",
@@ -123,6 +126,31 @@ def score(measured: DataFrame, trees: boosting.Trees | None, keep: list[str]) ->
     return measured.select(*keep, "statistics").mapInArrow(judge, f"{fields}score double")
 
 
+def keep_good(docs: DataFrame, trees: boosting.Trees | None, text: str = "text", minimum: float = GOOD) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``minimum``; all of them when nothing was learned."""
+    if not trees:
+        return docs
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, data, offsets in text_pieces(batch.column(text)):
+                good = trees.scores(statistics(data, offsets).astype(float)) >= minimum
+                yield batch.slice(first, last - first).filter(pa.array(good))
+
+    return docs.mapInArrow(judge, docs.schema)
+
+
+def learn(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality") -> boosting.Trees | None:
+    """Trees fitted to the labelled rows of ``docs`` that aren't held out."""
+    return train(_measured(docs, doc_id, text).where(~F.col("held_out")), labels, doc_id, label)
+
+
+def _measured(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    return staged(with_statistics(docs, text, [doc_id]), "text-statistics").withColumn(
+        "held_out", F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
+    )
+
+
 def score_documents(
     docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality",
     max_rows: int = 20_000,
@@ -132,8 +160,6 @@ def score_documents(
     Rows whose ``crc32(doc_id)`` leaves 2 when divided by 4 are ``held_out``: their labels are
     never learned.  Only the text is an input of the score.
     """
-    measured = staged(with_statistics(docs, text, [doc_id]), "text-statistics").withColumn(
-        "held_out", F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
-    )
+    measured = _measured(docs, doc_id, text)
     trees = train(measured.where(~F.col("held_out")), labels, doc_id, label, max_rows)
     return score(measured, trees, [doc_id, "held_out"])

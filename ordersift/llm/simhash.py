@@ -84,29 +84,29 @@ def link_fingerprints(values: DataFrame, reach: int, shard_size: int = 20_000, s
 
 
 def near_duplicates(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, reach: int = 3
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    shingle: int = 3,
+    reach: int = 3,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every row.
+    """(doc_id, fingerprint, component_id, group, columns ``keep``) for every row.
 
     Documents whose fingerprints differ in at most ``reach`` bits are linked; ``component_id`` is
     the smallest id among all that are linked directly or through others, itself included.
-    ``fingerprint`` has 16 lower-case hex digits.  Texts without a word, and nulls, have
-    fingerprint 0 and are linked like any other.  Rows with a null id get the group's smallest id.
+    ``fingerprint`` has 16 lower-case hex digits, and ``group`` names the component even where no
+    member has an id.  Texts without a word, and nulls, have fingerprint 0 and are linked like any
+    other.  Rows with a null id get the group's smallest id.
     """
-    marked = staged(
-        with_fingerprints(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text", ["doc_id"], shingle),
-        "fingerprints",
-    )
+    columns = [F.col(doc_id).alias("doc_id"), F.col(text).alias("_content"), *keep]
+    marked = staged(with_fingerprints(docs.select(*columns), "_content", ["doc_id", *keep], shingle), "fingerprints")
     values = staged(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    groups = connected_components(staged(link_fingerprints(values, reach), "links"))
+    links = connected_components(staged(link_fingerprints(values, reach), "links")).toDF("fingerprint", "linked")
     grouped = staged(
-        values.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-            "fingerprint", F.coalesce("component", "fingerprint").alias("component"), "first_id"
-        ),
-        "grouped",
-    )
-    smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    known = staged(grouped.join(smallest, "component").select("fingerprint", "component_id"), "component-ids")
-    return marked.join(known, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+        values.join(links, "fingerprint", "left").withColumn("group", F.coalesce("linked", "fingerprint")), "grouped"
     )
+    smallest = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    known = staged(grouped.join(smallest, "group").select("fingerprint", "group", "component_id"), "component-ids")
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
+    return marked.join(known, "fingerprint").select("doc_id", digits, "component_id", "group", *keep)

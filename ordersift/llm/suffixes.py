@@ -115,7 +115,7 @@ def permuted_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     before = np.empty(len(text), np.int32)
     before[order[1:]], before[order[0]] = order[:-1], -1
     at = np.arange(len(text), dtype=np.int32)
-    fresh = (at == 0) | (before <= 0) | (text[at - 1] != text[before - 1])
+    fresh = (at == 0) | (before <= 0) | (text[at - 1] != text[np.maximum(before, 1) - 1])
     starts = np.flatnonzero(fresh).astype(np.int32)
     values = np.zeros(len(starts), np.int32)
     real = before[starts] >= 0
