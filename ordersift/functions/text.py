@@ -6,12 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space at either end, Unicode-aware (covers tabs and no-break spaces).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+_EDGE_SPACE = r"(?U)^\s+|\s+\z"
 # A maximal run of letters, or a maximal run of anything else.
 _RUNS = r"\p{L}+|\P{L}+"
 # Plain labels: ASCII words (letters only, or only '&') joined by single spaces, with
 # nothing at either end.  For these, ``initcap`` already gives the title case.
-_PLAIN = r"^[A-Za-z]+(?: (?:[A-Za-z]+|&))*$"
+_PLAIN = r"^[A-Za-z]+(?: (?:[A-Za-z]+|&))*\z"
 
 
 def strip_unicode(col: Column | str) -> Column:

@@ -131,6 +131,31 @@ def align_periods(
     return sums.select(key, to_double(F.col("_b")).alias("base_revenue"), to_double(F.col("_c")).alias("current_revenue"))
 
 
+def share_change(
+    completed: DataFrame,
+    base: Sequence[str] = BASE_MONTHS,
+    current: Sequence[str] = CURRENT_MONTHS,
+    key: str = "channel",
+) -> DataFrame:
+    """Each key's revenue and share of the total in two periods, and how the share moved.
+
+    Tells a shift between channels from lost demand.  A null key is a row of its own; a key
+    without revenue in a period has 0 there.  Shares are null when the period's total is 0.
+    """
+    in_b, in_c = F.col("month").isin(list(base)), F.col("month").isin(list(current))
+    sums = completed.where(in_b | in_c).groupBy(key).agg(
+        F.coalesce(_sum_where(in_b), F.lit(0)).alias("_b"), F.coalesce(_sum_where(in_c), F.lit(0)).alias("_c")
+    )
+    totals = sums.agg(F.sum("_b").alias("b"), F.sum("_c").alias("c")).first()
+    shares = {
+        "base_share": ratio(F.col("_b"), F.lit(totals["b"])),
+        "current_share": ratio(F.col("_c"), F.lit(totals["c"])),
+    }
+    moved = F.round(F.col("current_share") - F.col("base_share"), 6)
+    revenue = [to_double(F.col("_b")).alias("base_revenue"), to_double(F.col("_c")).alias("current_revenue")]
+    return sums.withColumns(shares).select(key, *revenue, *shares, moved.alias("share_change"))
+
+
 def category_change_aligned(
     completed: DataFrame,
     base: Sequence[str] = BASE_MONTHS,

@@ -60,8 +60,10 @@ def measure(name: str) -> Column:
 
 
 def _by_group(completed: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """The named measures per group; without grouping columns one row for all orders."""
     by = _check_grouping(by)
-    return completed.groupBy(*by).agg(*[measure(n) for n in names]).orderBy(*by)
+    found = completed.groupBy(*by).agg(*[measure(n) for n in names])
+    return found.orderBy(*by) if by else found
 
 
 def total_revenue(completed: DataFrame, by: Sequence[str] = ("category",)) -> DataFrame:

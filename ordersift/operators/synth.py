@@ -140,3 +140,27 @@ def synthesize_dirty_orders(clean: DataFrame, seed: int = DEFAULT_SEED) -> DataF
     df = dirty_labels(df, seed=seed)
     df = inject_duplicates(df, seed=seed)
     return shuffle_rows(df, seed=seed).drop("shuffle_key", ROW_KEY)
+
+
+def grow_orders(raw: DataFrame, copies: int = 3, hot_share: float = 0.01) -> DataFrame:
+    """``raw`` repeated ``copies`` times; further copies get order and customer ids of their own.
+
+    Equal ids get equal new ids within a copy, so repeated rows and conflicting exports stay as
+    frequent.  Customers with at least ``hot_share`` of the rows, of whom there are few, keep
+    their id in every copy.  New ids are longer than any given one, so they can't clash.
+    """
+    seen = raw.agg(
+        F.count(F.lit(1)).alias("rows"), F.max(F.length("order_id")).alias("order"), F.max(F.length("customer_id")).alias("customer")
+    ).first()
+    counts = raw.where("customer_id is not null").groupBy("customer_id").count()
+    hot = [r[0] for r in counts.where(F.col("count") >= hot_share * max(seen["rows"], 1)).collect()]
+    copy = F.col("_copy")
+
+    def renamed(column: str, longest: int | None) -> Column:
+        return F.concat(F.lpad(copy.cast("string"), max(longest or 0, 9), "0"), F.lit("-"), F.col(column))
+
+    many = raw.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    order = F.when(copy == 0, F.col("order_id")).otherwise(renamed("order_id", seen["order"]))
+    same = (copy == 0) | F.col("customer_id").isin(hot)
+    customer = F.when(same, F.col("customer_id")).otherwise(renamed("customer_id", seen["customer"]))
+    return many.withColumns({"order_id": order, "customer_id": customer}).select(*raw.columns)

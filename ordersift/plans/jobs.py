@@ -10,7 +10,6 @@ once and derive the other outputs from what was written, instead of cleaning aga
 from __future__ import annotations
 
 import json
-from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from ordersift.operators import catalog, cleaning, compare, filters, profiling,
 from ordersift.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA, RAW_COLUMNS
 from ordersift.plans.orders import clean
 from ordersift.session import checkpoint_root, work_dir
-from ordersift.sources import csv_files, export_lines
+from ordersift.sources import csv_exports, csv_files, export_lines
 from ordersift.sources.tables import publish_table, query_table as run_sql, read_order_export, read_table
 
 PUBLISHED_TABLE = "cleaned_orders"
@@ -76,22 +75,33 @@ def write_raw_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return csv_files.read_csv(spark, f"{out}/raw_csv", ORDER_SCHEMA)
 
 
-def report_sql(name: str) -> str:
-    """The Spark SQL text of a packaged report (``plans/sql/<name>.sql``)."""
-    return resources.files("ordersift.plans").joinpath("sql", f"{name}.sql").read_text()
+def query_table(spark: SparkSession, data_dir: str, sql: str = "SELECT * FROM category_change",
+                out_dir: str | None = None, table: str = PUBLISHED_TABLE) -> DataFrame:
+    """Run SQL text over the published cleaned orders and the report views made from them.
 
-
-def query_table(spark: SparkSession, data_dir: str, sql: str | None = None, out_dir: str | None = None,
-                table: str = PUBLISHED_TABLE) -> DataFrame:
-    """Run SQL text (default: the category change report) over the published cleaned orders."""
+    The views are named like the reports in ``REPORTS``.
+    """
     out = _out(spark, out_dir, "query_table")
-    publish_cleaned(spark, clean(read_order_export(spark, data_dir)), f"{out}/table", table)
-    return run_sql(spark, sql if sql is not None else report_sql("category_change"))
+    published = publish_cleaned(spark, clean(read_order_export(spark, data_dir)), f"{out}/table", table)
+    return run_sql(spark, sql, **report_views(published))
 
 
 REPORTS = ["quarter_summary", "category_change", "volume_vs_aov", "segment_quarter_revenue", "top_customers"]
 
 
+def report_views(published: DataFrame) -> dict[str, DataFrame]:
+    """The five reports over cleaned orders, by name."""
+    done = filters.completed_orders(published)
+    known = filters.known_customers(done)
+    return {
+        "quarter_summary": compare.quarter_summary(done),
+        "category_change": compare.category_change(done),
+        "volume_vs_aov": compare.volume_vs_aov(done),
+        "segment_quarter_revenue": segments.segment_quarter_revenue(known),
+        "top_customers": segments.top_customers(known),
+    }
+
+
 def _as_report(name: str, df: DataFrame) -> DataFrame:
     order = F.monotonically_increasing_id()
     return df.select(F.lit(name).alias("report"), order.alias("row"), F.to_json(F.struct(*df.columns)).alias("values"))
@@ -102,20 +112,12 @@ def sql_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Publish the cleaned orders and run the five report queries against the table.
 
     Returns one row per report row: report name, row number within the report and the
-    row's values as JSON.  The segment report is computed with the distributed
-    equal-count segments rather than a window over one partition.
+    row's values as JSON.
     """
     out = _out(spark, out_dir, "sql_report_job")
     published = publish_cleaned(spark, clean(read_order_export(spark, data_dir)), f"{out}/table", table)
-    done = filters.completed_orders(published)
-    known = filters.known_customers(done)
-    results = {
-        "quarter_summary": run_sql(spark, report_sql("quarter_summary")),
-        "category_change": run_sql(spark, report_sql("category_change")),
-        "volume_vs_aov": run_sql(spark, report_sql("volume_vs_aov")),
-        "segment_quarter_revenue": segments.segment_quarter_revenue(known),
-        "top_customers": run_sql(spark, report_sql("top_customers")),
-    }
+    run_sql(spark, "SELECT 1", **report_views(published))
+    results = {name: spark.sql(f"SELECT * FROM {name}") for name in REPORTS}
     parts = [_as_report(n, results[n].coalesce(1)) for n in REPORTS]
     out_df = parts[0]
     for p in parts[1:]:
@@ -179,6 +181,7 @@ def load_export_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     judged.write.mode("overwrite").parquet(f"{out}/judged")
     stored = spark.read.parquet(f"{out}/judged")
     export_lines.rejected_lines(stored).write.mode("overwrite").parquet(f"{out}/quarantine")
+    export_lines.file_counts(stored).write.mode("overwrite").parquet(f"{out}/counts")
     return export_lines.accepted_rows(stored)
 
 
@@ -196,6 +199,23 @@ def clean_export_files_job(spark: SparkSession, data_dir: str, out_dir: str | No
     return publish_cleaned(spark, clean(rows), f"{out}/table", table)
 
 
+def clean_csv_folder(spark: SparkSession, csv_path: str, out_dir: str | None = None,
+                     table: str = "cleaned_csv_orders") -> DataFrame:
+    """Clean a folder of CSV export files into a table partitioned by year and quarter.
+
+    Records that don't fit go to ``quarantine`` with file name, text and reason, and
+    ``counts`` holds the accepted and rejected records of each file.  A rerun with the
+    same ``out_dir`` replaces its earlier outputs.
+    """
+    out = _out(spark, out_dir, "clean_csv_folder")
+    csv_exports.read_export_folder(spark, csv_path).write.mode("overwrite").parquet(f"{out}/judged")
+    judged = spark.read.parquet(f"{out}/judged")
+    rejected = judged.where("reason is not null").select("file_name", "text", "reason")
+    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
+    export_lines.file_counts(judged).write.mode("overwrite").parquet(f"{out}/counts")
+    return publish_cleaned(spark, clean(judged.where("reason is null").select(*ORDER_COLUMNS)), f"{out}/table", table)
+
+
 # --- catalog, upserts, generators -------------------------------------------------------
 
 
@@ -269,3 +289,8 @@ def shuffle_rows(spark: SparkSession, data_dir: str, seed: int = synth.DEFAULT_S
 def synthesize_dirty_orders(spark: SparkSession, data_dir: str, seed: int = synth.DEFAULT_SEED) -> DataFrame:
     """A raw-shaped dirty export with planted defects and decline, built from the cleaned orders."""
     return synth.synthesize_dirty_orders(_cleaned(spark, data_dir), seed)
+
+
+def grow_order_export(spark: SparkSession, data_dir: str, copies: int = 3) -> DataFrame:
+    """The raw export ``copies`` times over, with new orders and customers in every further copy."""
+    return synth.grow_orders(read_order_export(spark, data_dir), copies)

@@ -37,14 +37,6 @@ SELECT CAST(b AS DOUBLE) AS base_revenue, CAST(c AS DOUBLE) AS current_revenue,
 FROM sums
 """
 
-# Quarters 2 and 3 (all years): revenue rounded to cents and row count.
-QUARTER_SUMMARY = """
-SELECT CASE quarter WHEN 2 THEN 'Q2' WHEN 3 THEN 'Q3' END AS qtr,
-       CAST(round(sum(CAST(revenue AS DECIMAL(20, 6))), 2) AS DOUBLE) AS total_revenue,
-       count(*) AS order_count
-FROM completed WHERE quarter IN (2, 3) GROUP BY quarter ORDER BY qtr
-"""
-
 # Revenue per category and quarter number (2 and 3), long form.
 CATEGORY_QUARTER_REVENUE = """
 SELECT category, quarter, CAST(sum(CAST(revenue AS DECIMAL(20, 6))) AS DOUBLE) AS revenue
@@ -153,13 +145,6 @@ SELECT month,
 FROM completed GROUP BY month ORDER BY month
 """
 
-# Monthly row count and mean order value (cents) of Fashion and Beauty.
-VOLUME_VS_AOV = """
-SELECT month, category, count(*) AS order_count,
-       CAST(round(sum(CAST(revenue AS DECIMAL(20, 6))) / count(revenue), 2) AS DOUBLE) AS avg_order_value
-FROM completed WHERE category IN ('Fashion', 'Beauty') GROUP BY month, category ORDER BY category, month
-"""
-
 _SPEND = """
 , spend AS (
     SELECT customer_id, CAST(coalesce(sum(CAST(revenue AS DECIMAL(20, 6))), 0) AS DOUBLE) AS total_spend

@@ -380,3 +380,8 @@ def approx_category_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct identified customers per month among completed orders."""
     return profiling.approx_distinct_per_group(known(spark, data_dir))
+
+
+def channel_mix_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of completed revenue per sales channel, quarter 2 against quarter 3 of 2024."""
+    return compare.share_change(materialized(completed(spark, data_dir)))

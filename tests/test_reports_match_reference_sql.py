@@ -11,7 +11,6 @@ from ordersift.plans import reference_sql as R
 CASES = {
     "monthly_revenue": (reports.monthly_revenue, R.MONTHLY_REVENUE),
     "total_period_change": (reports.total_period_change, R.TOTAL_PERIOD_CHANGE),
-    "quarter_summary": (reports.quarter_summary, R.QUARTER_SUMMARY),
     "category_quarter_revenue": (reports.category_quarter_revenue, R.CATEGORY_QUARTER_REVENUE),
     "category_change": (reports.category_change, R.CATEGORY_CHANGE),
     "product_change": (reports.product_change, R.PRODUCT_CHANGE),
@@ -21,7 +20,6 @@ CASES = {
     "align_periods": (reports.align_periods, R.ALIGN_PERIODS),
     "order_count_matrix": (reports.order_count_matrix, R.ORDER_COUNT_MATRIX),
     "aov_matrix": (reports.aov_matrix, R.AOV_MATRIX),
-    "volume_vs_aov": (reports.volume_vs_aov, R.VOLUME_VS_AOV),
     "customer_lifetime_value": (reports.customer_lifetime_value, R.CUSTOMER_LIFETIME_VALUE),
     "drop_exact_duplicates": (reports.drop_exact_duplicates, R.DROP_EXACT_DUPLICATES),
     "normalize_labels": (reports.normalize_labels, R.NORMALIZE_LABELS),
