@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersift.operators.joins import join_lookup
@@ -10,35 +10,28 @@ from ordersift.operators.joins import join_lookup
 SUFFIX_SEPARATOR = " - "
 
 
-def catalog_candidates(orders: DataFrame, column: str = "product_name") -> DataFrame:
-    """Each order with every name its product could be listed under.
-
-    The product's own name, and every prefix that ends just before an occurrence of
-    ``" - "`` (long names are a catalog name, ``" - "`` and a description).  This
-    turns prefix matching into equi-joins; ``_len`` ranks longer matches first.
-    """
-    parts = F.split(F.col(column), F.lit(SUFFIX_SEPARATOR), -1)
-    idx = F.sequence(F.lit(1), F.size(parts))
-    names = F.transform(idx, lambda k: F.array_join(F.slice(parts, 1, k), SUFFIX_SEPARATOR))
-    return orders.withColumn("_candidate", F.explode(F.array_distinct(names))).withColumn(
-        "_exact", F.col("_candidate") == F.col(column)
-    )
+def _start(name: Column) -> Column:
+    """What precedes the first dash after a space: a product shares it with the entry it is listed under."""
+    return F.substring_index(name, SUFFIX_SEPARATOR.rstrip(), 1)
 
 
-def product_matches(names: DataFrame, catalog: DataFrame, column: str = "product_name") -> DataFrame:
-    """For each distinct product name: the catalog entry it is listed under, if any.
+def with_catalog_entry(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add ``_entry``, the catalog entry that each order's product is listed under, or null.
 
-    The exact name wins; otherwise the longest catalog name that, followed by " - ",
-    begins it.  Works on distinct names, which are far fewer than orders.
+    A product is listed under its own name, else under the longest catalog name that, followed by
+    " - ", begins it.  Orders meet the few entries with the same start, so only the catalog is
+    looked up and no order row is multiplied or shuffled.
     """
-    cat = catalog.select(
-        F.col("product_name").alias("_candidate"), F.col("category").alias("_cat"), "list_low", "list_high"
+    entry = F.struct(
+        F.length("product_name").alias("length"), F.col("product_name").alias("name"), "category", "list_low", "list_high"
     )
-    cand = catalog_candidates(names.select(column).distinct(), column)
-    hits = join_lookup(cand, cat, "_candidate", "inner")
-    return hits.groupBy(column).agg(
-        F.max_by(F.struct("_cat", "list_low", "list_high"), F.struct(F.col("_exact"), F.length("_candidate"))).alias("_m")
+    entries = catalog.groupBy(_start(F.col("product_name")).alias("_start")).agg(F.collect_set(entry).alias("_entries"))
+    name = F.col("product_name")
+    fits = F.filter(
+        "_entries", lambda e: (e["name"] == name) | F.startswith(name, F.concat(e["name"], F.lit(SUFFIX_SEPARATOR)))
     )
+    found = join_lookup(orders.withColumn("_start", _start(name)), entries, "_start", "left")
+    return found.withColumn("_entry", F.array_max(fits)).drop("_start", "_entries")
 
 
 def validate_orders_against_catalog(cleaned: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -48,13 +41,11 @@ def validate_orders_against_catalog(cleaned: DataFrame, catalog: DataFrame) -> D
     name or, followed by " - ", begins it), ``category_mismatch``, or
     ``price_out_of_range`` (price null or outside list_low..list_high).
     """
-    matches = product_matches(cleaned, catalog)
-    checked = join_lookup(cleaned, matches, "product_name", "left")
-    price = F.col("unit_price")
+    price, entry = F.col("unit_price"), F.col("_entry")
     problem = (
-        F.when(F.col("_m").isNull(), F.lit("unknown_product"))
-        .when(~F.col("category").eqNullSafe(F.col("_m._cat")), F.lit("category_mismatch"))
-        .when(price.isNull() | (price < F.col("_m.list_low")) | (price > F.col("_m.list_high")),
-              F.lit("price_out_of_range"))
+        F.when(entry.isNull(), F.lit("unknown_product"))
+        .when(~F.col("category").eqNullSafe(entry["category"]), F.lit("category_mismatch"))
+        .when(price.isNull() | (price < entry["list_low"]) | (price > entry["list_high"]), F.lit("price_out_of_range"))
     )
+    checked = with_catalog_entry(cleaned, catalog)
     return checked.select("order_id", "product_name", problem.alias("problem")).where(F.col("problem").isNotNull())

@@ -68,10 +68,11 @@ def sort_rows(
     """Rows in a total order with their 1-based ``position``.
 
     ``keys`` are (column, ascending, nulls_first) triples; ties are broken by the other
-    columns (``tie_columns``, default all columns) ascending with nulls first.
+    columns (``tie_columns``, default all columns) ascending with nulls first.  The
+    partitions are already in order, so the rows aren't sorted again by position.
     """
     order = total_order(df, [sort_key(c, a, nf) for c, a, nf in keys], tie_columns)
-    return with_positions(df, order).orderBy(POSITION)
+    return with_positions(df, order)
 
 
 def preview_rows(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) -> DataFrame:

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersift.functions.dates import parse_mixed_date, utc_date
 from ordersift.schema import ORDER_COLUMNS
+from ordersift.session import staged
 
 
 def _unpivot_counts(df: DataFrame, columns: Sequence[str], prefix: str, expr) -> DataFrame:
@@ -60,6 +61,40 @@ def count_duplicate_keys(df: DataFrame, keys: Sequence[str] = ("order_id",)) ->
     return df.agg((F.count(F.lit(1)) - F.count_distinct(F.struct(*keys))).alias("duplicate_order_ids"))
 
 
+def exact_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """column_name, p25, p50, p75: exact interpolated quartiles of the non-null values.
+
+    Values are counted first and the counts dealt out by column and value range, so no
+    task holds all values of a column.
+    """
+    cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]
+    counts = (
+        df.select(F.inline(F.array(*cells)))
+        .where(F.col("value").isNotNull())
+        .groupBy("column_name", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = counts.repartitionByRange(parts, "column_name", "value").withColumn("part", F.spark_partition_id())
+    placed = staged(ranged, "value-counts")
+    column = Window.partitionBy("column_name")
+    earlier = placed.groupBy("column_name", "part").agg(F.sum("n").alias("own")).select(
+        "column_name", "part",
+        (F.sum("own").over(column.orderBy("part")) - F.col("own")).alias("before"),
+        F.sum("own").over(column).alias("total"),
+    )
+    running = F.sum("n").over(Window.partitionBy("column_name", "part").orderBy("value"))
+    # One row per column and partition, so the broadcast side stays small.
+    ends = placed.join(F.broadcast(earlier), ["column_name", "part"]).withColumn("end", F.col("before") + running)
+    quartiles = []
+    for name, share in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
+        at = (F.col("total") - 1) * share
+        low = F.min(F.when(F.col("end") > F.floor(at), F.col("value")))
+        high = F.min(F.when(F.col("end") > F.ceil(at), F.col("value")))
+        quartiles.append((low + (high - low) * F.max(at - F.floor(at))).alias(name))
+    return ends.groupBy("column_name").agg(*quartiles)
+
+
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """count, mean, sample std, min, exact interpolated quartiles and max per numeric column."""
     if columns is None:
@@ -73,14 +108,13 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
             F.avg(x).alias("mean"),
             F.stddev_samp(x).alias("std"),
             F.min(x).alias("min"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
             F.max(x).alias("max"),
         ).alias(f"_{i}"))
     one = df.agg(*aggs)
     long = one.select(F.inline(F.array(*[F.col(f"_{i}") for i in range(len(columns))])))
-    return long.select(
-        "column_name", "count", "mean", "std", "min",
-        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max",
+    quartiles = F.broadcast(exact_quartiles(df, columns))  # one row per column
+    return long.join(quartiles, "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max"
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersift.schema import RAW_COLUMNS
@@ -23,17 +25,23 @@ def publish_table(
     location: str,
     partition_by: list[str] | None = None,
 ) -> DataFrame:
-    """Write ``df`` as the SQL table ``name`` stored at ``location``, replacing any earlier one.
+    """Write ``df`` as the SQL table ``name`` stored under ``location``, replacing any earlier one.
+
+    The rows go to a new folder, and the name moves to them only once all are written, so a
+    failed write leaves the earlier table as it was.  Folders of earlier tables stay for queries
+    that still read them.
 
     The table is partitioned by ``partition_by`` so that queries filtering on those
     columns read only the matching folders.  Returns the table read back by name.
     """
-    writer = df.write.mode("overwrite").format("parquet").option("path", location)
+    version = f"version_{uuid.uuid4().hex[:12]}"
+    writer = df.write.mode("overwrite").format("parquet").option("path", f"{location}/{version}")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     spark = df.sparkSession
+    writer.saveAsTable(f"{name}_{version}")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    writer.saveAsTable(name)
+    spark.sql(f"ALTER TABLE {name}_{version} RENAME TO {name}")
     return spark.table(name)
 
 
