@@ -6,7 +6,8 @@ first to the sources, by their targets, then to each source's shards, by their s
 lays its documents in a seeded order and takes whole passes plus the leading blocks of one more.
 
 Everything but a few sums stays in Spark.  A large source has many shards, so no task sorts it
-whole.
+whole.  Only sizes and draws are sorted: each shard then says at which draw it stops, and the
+documents, read once more, are compared with that, so texts are neither shuffled nor copied.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordersift.llm.lines import copied_if_small
 from ordersift.llm.words import spaced_words
 from ordersift.operators.ordering import with_positions
 from ordersift.session import staged
@@ -79,7 +81,7 @@ def apportion_shards(shards: DataFrame) -> DataFrame:
     rivals = _candidates(
         shards.withColumn("rivals", F.count(F.lit(1)).over(own)),
         share * F.col("rivals") / 2, share * F.col("blocks"), F.col("shard_size").cast("double"),
-    )
+    )
     place = F.row_number().over(own.orderBy(F.col("quotient").desc(), "shard", "seat"))
     safe = F.sum(F.when(F.col("seat") == F.col("safe"), F.col("safe"))).over(own)
     won = F.col("safe") + F.count(F.when(F.col("place") <= F.col("blocks") - F.col("all_safe"), 1))
@@ -110,19 +112,18 @@ def mix_sources(
     Sources in code point order, null last, weigh ``weights`` in turn and share ``budget`` times
     all words; none gets more than ``most`` times its own.  ``taken`` counts the words that the
     mix takes from a document, repeats included, at most ``most`` times its size.  The draw
-    depends on ids and texts alone, so reruns agree.  Texts without words take nothing.
+    depends on ids and texts alone, so reruns agree, and rows with the same id and text get the
+    same share.  Texts without words take nothing.
     """
-    drawn = F.xxhash64(F.col(doc_id), F.col(text), F.lit(seed))
-    sized = staged(
-        docs.select(
-            F.struct(*keep).alias("_row"), F.col(source).alias("_source"), F.size(spaced_words(F.col(text))).cast("bigint").alias("size"),
-            drawn.alias("_draw"),
-        ),
-        "document-sizes",
-    )
+    measured = {
+        "_source": F.col(source),
+        "_size": F.size(spaced_words(F.col(text))).cast("bigint"),
+        "_draw": F.xxhash64(F.col(doc_id), F.col(text), F.lit(seed)),
+    }
+    sized = staged(docs.select(*[c.alias(name) for name, c in measured.items()]), "document-sizes")
     totals = staged(
         sized.groupBy(F.col("_source").alias("source")).agg(
-            F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("source_docs")
+            F.sum("_size").alias("source_size"), F.count(F.lit(1)).alias("source_docs")
         ),
         "source-sizes",
     )
@@ -135,26 +136,50 @@ def mix_sources(
     seats = staged(apportion_sources(targets, round(budget * all_words / block_words)), "source-blocks")
 
     shards_of = F.ceil(F.col("source_docs") / shard_docs)
-    lists = seats.select(F.col("source").alias("_from"), shards_of.alias("_shards"))
-    placed = sized.join(lists, F.col("_source").eqNullSafe(F.col("_from"))).withColumn(
-        "_shard", F.pmod(F.xxhash64("_draw"), F.col("_shards"))
+    lists = copied_if_small(
+        seats.select(F.col("source").alias("_from"), shards_of.alias("_shards")), F.coalesce(F.octet_length("_from"), F.lit(0)) + 16
     )
-    shards = placed.groupBy(F.col("_source").alias("source"), F.col("_shard").alias("shard")).agg(
-        F.sum("size").alias("shard_size")
+
+    def placed(rows: DataFrame) -> DataFrame:
+        found = rows.join(lists, F.col("_source").eqNullSafe(F.col("_from"))).drop("_from")
+        return found.withColumn("_shard", F.pmod(F.xxhash64("_draw"), F.col("_shards")))
+
+    shards = placed(sized).groupBy(F.col("_source").alias("source"), F.col("_shard").alias("shard")).agg(
+        F.sum("_size").alias("shard_size")
     )
+    words = F.least(F.col("shard_blocks") * block_words, F.col("shard_size") * most)
     quotas = staged(
         apportion_shards(
             shards.alias("s").join(seats.alias("t"), F.expr("s.source <=> t.source")).select("s.*", "source_size", "target", "blocks")
-        ).withColumn("words", F.least(F.col("shard_blocks") * block_words, F.col("shard_size") * most))
-        .withColumnsRenamed({"source": "_of_source", "shard": "_of_shard"}),
+        ).select(
+            F.col("source").alias("_of_source"), F.col("shard").alias("_of_shard"), "source_size", "target",
+            F.call_function("div", words, F.greatest("shard_size", F.lit(1))).alias("_passes"),
+            (words % F.greatest("shard_size", F.lit(1))).alias("_rest"),
+        ),
         "shard-quotas",
     )
 
-    running = Window.partitionBy("_source", "_shard").orderBy("_draw", "size").rowsBetween(Window.unboundedPreceding, -1)
-    passes, rest = F.expr("words div greatest(shard_size, 1)"), F.expr("words % greatest(shard_size, 1)")
-    partly = F.greatest(F.least(F.col("size"), rest - F.col("_before")), F.lit(0))
-    return (
-        placed.withColumn("_before", F.coalesce(F.sum("size").over(running), F.lit(0)))
-        .join(quotas, F.col("_source").eqNullSafe(F.col("_of_source")) & (F.col("_shard") == F.col("_of_shard")))
-        .select("_row.*", "size", "source_size", "target", (passes * F.col("size") + partly).alias("taken"))
+    own_shard = F.col("_source").eqNullSafe(F.col("_of_source")) & (F.col("_shard") == F.col("_of_shard"))
+    through = F.sum("_size").over(Window.partitionBy("_source", "_shard").orderBy("_draw"))  # equal draws included
+    beyond = F.col("_through") > F.col("_rest")
+    stops = staged(
+        placed(sized).withColumn("_through", through)
+        .join(quotas, own_shard)
+        .groupBy(*quotas.columns)
+        .agg(
+            F.min(F.when(beyond, F.struct("_draw", "_through"))).alias("_stop"),
+            F.coalesce(F.max(F.when(~beyond, F.col("_through"))), F.lit(0)).alias("_before"),
+        ),
+        "shard-stops",
+    )
+    left = (F.col("_rest") - F.col("_before")) * F.col("_size")
+    partly = (
+        F.when(F.col("_stop").isNull() | (F.col("_draw") < F.col("_stop._draw")), F.col("_size"))
+        .when(F.col("_draw") == F.col("_stop._draw"), F.call_function("div", left, F.col("_stop._through") - F.col("_before")))
+        .otherwise(0)
+    )
+    rows = docs.select(F.struct(*keep).alias("_row"), *[c.alias(name) for name, c in measured.items()])
+    ends = copied_if_small(stops, F.coalesce(F.octet_length("_of_source"), F.lit(0)) + 80)
+    return placed(rows).join(ends, own_shard).select(
+        "_row.*", F.col("_size").alias("size"), "source_size", "target", (F.col("_passes") * F.col("_size") + partly).alias("taken")
     )

@@ -34,7 +34,7 @@ KINDS = {
 STATISTICS = [
     "log_bytes", "log_words", "word_bytes", *[f"share_{k}" for k in KINDS], "share_high",
     "upper_of_letters", "words_per_line", "same_as_last", "distinct_words", "one_byte_words",
-]
+]
 
 _KIND = np.full(256, len(KINDS) + 1, np.int64)
 _KIND[128:] = len(KINDS)
@@ -154,7 +154,7 @@ def _measured(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 def score_documents(
     docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality",
     max_rows: int = 20_000,
-) -> DataFrame:
+) -> DataFrame:
     """(doc_id, held_out, score) of every row of ``docs``.
 
     Rows whose ``crc32(doc_id)`` leaves 2 when divided by 4 are ``held_out``: their labels are

@@ -81,12 +81,12 @@ def test_url_rules_and_equivalent_pages(spark):
         (4, "http://other.com/1", link.format("http://a.net/x")), (5, "http://other.com/2", '<meta http-equiv="refresh" content="0; url=/1">'),
         (6, "http://mixed.com/", link.format("http://a.net/x2")), (7, "http://a.net/x2", link.format("http://q.org/fr/1")),
         (8, None, None), (9, "no scheme", None), (10, "http://notnet/", None), (11, "http://www.other.com/1/?utm_source=x#top", None), (11, "http://free.com", ""),
-    ]
+    ]
     got = sorted((r.page_id, r.host, r.path, r.rule, r.verdict) for r in urls.judge_urls(spark.createDataFrame(rows, "page_id int, url string, html string")).collect())
     verdicts = [(g[0], g[3], g[4]) for g in got]
     assert got[0][1:3] == ("a.net", "/x") and got[7][1:3] == ("", "")
     assert verdicts == [
         (1, "net/", "block"), (2, "example.net/en/", "allow"), (3, "example.com/de/", "block"), (4, None, "block"), (5, None, "block"),
         (6, None, "allow"), (7, "net/", "block"), (8, None, "allow"), (9, None, "allow"), (10, None, "allow"), (11, None, "allow"), (11, None, "block"),
-    ]
+    ]
     assert urls.judge_urls(spark.createDataFrame([], "page_id int, url string, html string")).count() == 0
