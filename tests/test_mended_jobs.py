@@ -91,7 +91,7 @@ def test_quarters_and_months_by_hand(spark):
     assert [tuple(r) for r in months] == [
         ("2024-06", "Books", 1, 30.0), ("2024-07", "Books", 1, 60.0),
         ("2024-04", "Toys", 1, 10.0), ("2024-05", "Toys", 1, None),
-    ]
+    ]
 
 
 def test_channel_shares(spark):
