@@ -1,10 +1,11 @@
 """Near-duplicate documents by SimHash and vantage-point trees.
 
 Each document gets a 64-bit fingerprint of its word shingles.  Equal fingerprints are merged
-first, so a group of copies of any size is a single value.  A tree grown on a bounded sample
-deals the distinct fingerprints into shards by Hamming distance; those near a boundary visit the
-shards on both sides.  Every shard links its close pairs exactly with a tree of its own, and the
-links are joined into components across shards.
+first, so a group of copies of any size is a single value.  Trees grown on a bounded sample, one
+for each segment of the bits, deal the distinct fingerprints into shards by Hamming distance;
+where a segment can't tell them apart, those near a boundary visit the shards on both sides.
+Every shard links its close pairs exactly with a tree of its own, and the links are joined into
+components across shards.
 """
 
 from __future__ import annotations
@@ -59,24 +60,29 @@ def with_fingerprints(docs: DataFrame, text: str, keep: list[str], shingle: int)
 def link_fingerprints(values: DataFrame, reach: int, shard_size: int = 20_000, sample_size: int = 50_000) -> DataFrame:
     """Edges (a, b) that connect all distinct fingerprints at most ``reach`` bits apart.
 
-    ``sample_size`` bounds what the driver sees: the first values by a hash.  The tree that deals
-    out the shards is grown on it; which pairs are found doesn't depend on it.
+    ``sample_size`` bounds what the driver sees: the first values by a hash.  The trees that deal
+    out the shards are grown on it; which pairs are found doesn't depend on it.
     """
     count = values.count()
     sample = values.orderBy(F.xxhash64("fingerprint"), "fingerprint").limit(sample_size).toArrow()
     seen = sample["fingerprint"].to_numpy().view(np.uint64)
-    tree = vantage.grow(seen, max(50, shard_size * len(seen) // max(count, 1)), reach)
+    masks = vantage.segments(reach)
+    leaf_size = max(50, shard_size * len(seen) // max(count, 1))
+    trees = [vantage.grow(seen, leaf_size, reach, mask) for mask in masks]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = batch.column("fingerprint").to_numpy().view(np.uint64)
-            shards, positions = tree.route(own, reach)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(shards.astype(np.int64)), pa.array(own[positions].view(np.int64))], ["shard", "fingerprint"]
-            )
+            for part, tree in enumerate(trees):
+                leaves, positions = tree.route(own)
+                shards = leaves.astype(np.int64) * len(trees) + part
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(shards), pa.array(own[positions].view(np.int64))], ["shard", "fingerprint"]
+                )
 
     def link(shard: pa.Table) -> pa.Table:
-        a, b = vantage.links(shard["fingerprint"].to_numpy().view(np.uint64), reach)
+        mask = masks[shard["shard"][0].as_py() % len(masks)]
+        a, b = vantage.links(shard["fingerprint"].to_numpy().view(np.uint64), reach, mask)
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
     dealt = values.select("fingerprint").mapInArrow(deal, "shard bigint, fingerprint bigint")

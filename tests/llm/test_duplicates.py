@@ -40,7 +40,7 @@ def test_vantage_trees_lose_no_close_pair():
     a, b = np.nonzero(np.triu(np.bitwise_count(values[:, None] ^ values[None, :]) <= 3, 1))
     nodes = values.tolist()
     wanted = groups(list(zip(values[a].tolist(), values[b].tolist(), strict=True)), nodes)
-    found = vantage.links(values, 3, leaf_size=60)
+    found = np.concatenate([vantage.links(values, 3, part, leaf_size=60) for part in vantage.segments(3)], axis=1)
     assert (np.bitwise_count(found[0] ^ found[1]) <= 3).all() and found.shape[1] < 20 * len(values)
     assert groups(list(zip(*found.tolist(), strict=True)), nodes) == wanted
 
