@@ -1,10 +1,17 @@
-"""Idempotent per-batch writes shared by the streaming jobs."""
+"""Idempotent per-batch writes and state settings shared by the streaming jobs."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BATCH = "batch_id"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
@@ -20,3 +27,30 @@ def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], schema)
         raise
+
+
+def add_counts(new: DataFrame, folder: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """Add one micro-batch's ``_rows`` per key to the running totals, and return these.
+
+    Totals are kept for the last two batches, in turns: a batch that is run again starts from the
+    totals before it, and a long stream reads and writes one summary per batch, not one for every
+    batch so far.
+    """
+    spark = new.sparkSession
+    if batch_id:
+        new = spark.read.schema(schema).parquet(f"{folder}/{(batch_id - 1) % 2}").unionByName(new)
+    totals = new.groupBy(*[c for c in schema.names if c != "_rows"]).agg(F.sum("_rows").alias("_rows"))
+    path = f"{folder}/{batch_id % 2}"
+    totals.write.mode("overwrite").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB instead of the executors' heap."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)

@@ -2,14 +2,16 @@
 
 The stream drops exact repeats of the 11 order columns with a stateful
 ``dropDuplicates`` (re-exports included, however late), applies the row-local
-cleaning steps, and per micro-batch appends:
+cleaning steps, and after each micro-batch brings up to date:
 
-* ``rows``: the batch's dated, cleaned rows with their raw price;
-* ``price_counts``: (category, price, rows) over all new distinct rows, undated and
+* ``rows``: the dated, cleaned rows with their raw price, appended;
+* ``price_counts``: (category, price, rows) over all distinct rows, undated and
   cancelled included, from which the category median and 99th percentile are read;
 * ``month_cells`` (monthly revenue only): completed rows summed per (month,
   category, raw price, quantity).
 
+The state remembers a 16-byte digest of each distinct row, kept in RocksDB.
+
 Price repair depends on every row so far, so it is bound when results are read:
 the cleaned table is ``rows`` joined to the current statistics, and monthly revenue
 is recomputed from the small ``month_cells`` summary after each batch.  Late rows
@@ -24,8 +26,8 @@ from pyspark.sql import types as T
 
 from ordersift.functions.money import as_money, to_double
 from ordersift.operators.cleaning import add_revenue_calendar, apply_price_stats, price_counts, price_stats, standardize
-from ordersift.schema import CLEAN_COLUMNS, COMPLETED_STATUSES, ORDER_COLUMNS, struct_of
-from ordersift.streaming.batches import read_batches, write_batch
+from ordersift.schema import CLEAN_COLUMNS, COMPLETED_STATUSES, ORDER_COLUMNS, ORDER_SCHEMA, struct_of
+from ordersift.streaming.batches import add_counts, read_batches, state_on_disk, write_batch
 
 ROW_SCHEMA = struct_of(ORDER_COLUMNS, order_date=T.DateType())
 COUNTS_SCHEMA = T.StructType([
@@ -40,7 +42,11 @@ CELLS_SCHEMA = T.StructType([
 
 
 def _distinct_clean_rows(source: DataFrame) -> DataFrame:
-    return standardize(source.select(*ORDER_COLUMNS).dropDuplicates(ORDER_COLUMNS))
+    # Adding 0.0 makes a negative zero equal to zero, as it is when whole rows are compared.
+    values = [F.col(c) + F.lit(0.0) if ORDER_SCHEMA[c].dataType == T.DoubleType() else F.col(c) for c in ORDER_COLUMNS]
+    row = F.to_json(F.struct(*[v.alias(c) for v, c in zip(values, ORDER_COLUMNS, strict=True)]), {"ignoreNullFields": "false"})
+    named = source.select(*ORDER_COLUMNS, F.unhex(F.md5(row)).alias("_row"))
+    return standardize(named.dropDuplicates(["_row"]).drop("_row"))
 
 
 def run_incremental_clean(source: DataFrame, out_dir: str, *, available_now: bool = True):
@@ -48,11 +54,9 @@ def run_incremental_clean(source: DataFrame, out_dir: str, *, available_now: boo
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        write_batch(price_counts(batch), f"{out_dir}/price_counts", batch_id)
+        counts = add_counts(price_counts(batch), f"{out_dir}/price_counts", batch_id, COUNTS_SCHEMA)
         write_batch(batch.where(F.col("order_date").isNotNull()), f"{out_dir}/rows", batch_id)
         batch.unpersist()
-        spark = batch.sparkSession
-        counts = read_batches(spark, f"{out_dir}/price_counts", COUNTS_SCHEMA)
         price_stats(counts).write.mode("overwrite").parquet(f"{out_dir}/price_stats")
 
     return _start(_distinct_clean_rows(source), sink, out_dir, available_now)
@@ -78,16 +82,13 @@ def run_monthly_revenue(source: DataFrame, out_dir: str, *, available_now: bool
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        write_batch(price_counts(batch), f"{out_dir}/price_counts", batch_id)
+        counts = add_counts(price_counts(batch), f"{out_dir}/price_counts", batch_id, COUNTS_SCHEMA)
         done = batch.where(F.col("order_date").isNotNull() & F.col("order_status").isin(COMPLETED_STATUSES))
         cells = (done.withColumn("month", F.date_format("order_date", "yyyy-MM"))
                  .groupBy("month", "category", "unit_price", "quantity").agg(F.count(F.lit(1)).alias("_rows")))
-        write_batch(cells, f"{out_dir}/month_cells", batch_id)
+        all_cells = add_counts(cells, f"{out_dir}/month_cells", batch_id, CELLS_SCHEMA)
         batch.unpersist()
-        spark = batch.sparkSession
-        stats = price_stats(read_batches(spark, f"{out_dir}/price_counts", COUNTS_SCHEMA))
-        all_cells = read_batches(spark, f"{out_dir}/month_cells", CELLS_SCHEMA)
-        monthly_revenue_from_cells(all_cells, stats).write.mode("overwrite").parquet(f"{out_dir}/result")
+        monthly_revenue_from_cells(all_cells, price_stats(counts)).write.mode("overwrite").parquet(f"{out_dir}/result")
 
     return _start(_distinct_clean_rows(source), sink, out_dir, available_now)
 
@@ -100,7 +101,8 @@ def read_monthly_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
 def _start(stream: DataFrame, sink, out_dir: str, available_now: bool):
     writer = (stream.writeStream.outputMode("append").foreachBatch(sink)
               .option("checkpointLocation", f"{out_dir}/checkpoint"))
-    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
+    with state_on_disk(stream.sparkSession):
+        query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
         query.awaitTermination()
     return query
