@@ -11,6 +11,7 @@ components across shards.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ def fingerprint(text: bytes | None, shingle: int) -> int:
         return 0
     runs = zip(*(words[i:] for i in range(min(shingle, len(words)))), strict=False)
     ones, total = np.zeros(64, np.int64), 0
-    while len(hashes := np.fromiter((xxh64_intdigest(b" ".join(r), SEED) for r, _ in zip(runs, range(1 << 16))), np.uint64)):
+    while len(hashes := np.fromiter((xxh64_intdigest(b" ".join(r), SEED) for r in islice(runs, 1 << 16)), np.uint64)):
         ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
         total += len(hashes)
     return int(np.packbits(2 * ones > total, bitorder="little").view(np.uint64)[0])

@@ -45,13 +45,21 @@ def test_vantage_trees_lose_no_close_pair():
     assert groups(list(zip(*found.tolist(), strict=True)), nodes) == wanted
 
 
-def plain_fingerprint(text: str | None) -> int:
+def plain_fingerprint(text: str | None, size: int = 3) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    runs = [" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, min(len(words), 1)))]
+    runs = [" ".join(words[i : i + size]) for i in range(max(len(words) - size + 1, min(len(words), 1)))]
     hashes = [xxh64_intdigest(r.encode(), 42) for r in runs]
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
+def test_fingerprint_counts_every_shingle_of_a_long_text():
+    # One shingle more of the second kind than of the first decides every bit in which they differ.
+    text = "a " * (1 << 16) + "b " * ((1 << 16) + 1)
+    assert simhash.fingerprint(text.encode(), 1) == plain_fingerprint(text, 1) == xxh64_intdigest(b"b", 42)
+    text = prose(4, 70_000)
+    assert simhash.fingerprint(text.encode(), 3) == plain_fingerprint(text)
+
+
 def test_near_duplicates_match_brute_force(spark):
     long = prose(1, 900)
     texts = [*ODD_TEXTS, long, long + " more", long.replace(" ", "  "), prose(2, 300), prose(3, 300), "two words", "TWO  words"]
