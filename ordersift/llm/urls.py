@@ -53,13 +53,30 @@ def address(url: Column) -> Column:
     return F.when(host != "", F.concat(host, F.regexp_replace(path_of(url), "/$", ""), asked))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path that starts with a slash, with its ``.`` and ``..`` steps taken."""
+    steps = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+
+    def take(done: Column, step: Column) -> Column:
+        back = F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+        return F.when(step == ".", done).when(step == "..", back).otherwise(F.concat(done, F.array(step)))
+
+    return F.array_join(F.aggregate(steps, F.array().cast("array<string>"), take), "/")
+
+
 def _absolute(link: Column, page: Column) -> Column:
-    """A link found in a page, with the page's scheme and host where it has none."""
+    """A link found in a page, resolved against the page's own url; null if it leads to no page, like ``mailto:``."""
     site = F.regexp_extract(page, r"(?s)^(.*?://[^/?#]*)", 1)
+    own = F.when(path_of(page) == "", "/").otherwise(path_of(page))
+    path, rest = F.regexp_extract(link, r"(?s)^([^?#]*)", 1), F.regexp_extract(link, r"(?s)^[^?#]*(.*)", 1)
+    below = F.when(F.startswith(path, F.lit("/")), path).otherwise(F.concat(F.regexp_extract(own, r"(?s)^(.*/)", 1), path))
     return (
         F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+        .when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))
         .when(F.startswith(link, F.lit("//")), F.concat(F.lit("http:"), link))
-        .when(F.startswith(link, F.lit("/")), F.concat(site, link))
+        .when(F.startswith(link, F.lit("#")), page)
+        .when(path == "", F.concat(site, own, rest))
+        .otherwise(F.concat(site, _without_dots(below), rest))
     )
 
 

@@ -74,6 +74,19 @@ def test_article_text_of_a_page(spark):
     assert len(got) == 7 and all(r.n_chars == len(r.text) for r in got) and got[1].text == ""
 
 
+def test_relative_links_lead_to_equivalent_pages(spark):
+    link = '<link rel="canonical" href="{}">'
+    cases = [
+        ("http://a.com/new/1", "../no/1", "block"), ("http://a.com/new/2", "./../no/./2?id=2", "block"), ("http://a.com", "no/3", "block"),
+        ("http://a.com/4?q=/x/", "no/4", "block"), ("http://a.com/new/5", "no/5", "allow"), ("http://a.com/6", "../../no/6#top", "block"),
+        ("http://a.com/new/7/", "../../no/7", "block"), ("http://a.com/new/8", "mailto:no/8", "allow"), ("http://a.com/new/9", "../no/.", "block"),
+        ("http://a.com/q", "?id=2", "block"), ("http://a.com/q?id=2", "/no/10", "block"), ("http://a.com/new/11", "#no", "allow"),
+    ]
+    rows = [(i, url, link.format(to)) for i, (url, to, _) in enumerate(cases)]
+    got = urls.judge_urls(spark.createDataFrame(rows, "page_id int, url string, html string"), rules=(("a.com/no/", "block"),)).collect()
+    assert {r.page_id: r.verdict for r in got} == {i: verdict for i, (_, _, verdict) in enumerate(cases)}
+
+
 def test_url_rules_and_equivalent_pages(spark):
     link = '<link rel="canonical" href="{}">'
     rows = [
