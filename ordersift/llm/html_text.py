@@ -4,7 +4,8 @@ Markup that never holds the article (scripts, menus, forms, adverts, comments an
 out while the page is cut into blocks.  The first pass judges each block by its length, its share
 of function words and its share of linked text.  The second gives undecided blocks, mostly short
 ones, the label of the nearest decided neighbours; the inside of an article element counts as
-text, the rest of the page as its frame.
+text, the rest of the page as its frame.  A page without such an element is judged by its blocks
+alone, and by their length and links alone if it is in a language without listed function words.
 """
 
 from __future__ import annotations
@@ -57,6 +58,8 @@ MARKUP = re.compile(
 )
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+))""", re.I)
 WORD = re.compile(r"[^\W\d_]+")
+# Chinese, Japanese and Korean characters, which say as much as several letters.
+WIDE = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]")
 
 
 def _is_frame(tag: str, attributes: str, in_article: bool) -> bool:
@@ -137,17 +140,35 @@ def first_label(text: str, linked: int, in_article: bool) -> bool | None:
     return False if len(text) >= 200 and not in_article else None
 
 
+def _has_listed_words(texts: list[str]) -> bool:
+    """Whether texts are in a language whose function words are listed; related languages share up to one word in seven."""
+    words = WORD.findall(" ".join(texts).lower())
+    return sum(w in FUNCTION_WORDS for w in words) >= 0.15 * len(words)
+
+
+def _label_by_length(text: str, linked: int) -> bool | None:
+    """Like ``first_label``, for a page without an article whose function words aren't listed."""
+    if linked > 0.5 * len(text) or "©" in text:
+        return False
+    return True if len(text) + 2 * len(WIDE.findall(text)) >= 70 and linked <= 0.2 * len(text) else None
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one per line; empty if there is none."""
     found = list(blocks(html or ""))
-    labels = [first_label(*b) for b in found]
+    plain = not any(in_article for _, _, in_article in found)
+    if plain and not _has_listed_words([text for text, linked, _ in found if linked <= 0.5 * len(text)]):
+        labels = [_label_by_length(text, linked) for text, linked, _ in found]
+    else:
+        labels = [first_label(*b) for b in found]
     kept = []
     for i, (text, _, in_article) in enumerate(found):
         label = labels[i]
         if label is None:
             before = next((labels[j] for j in range(i - 1, -1, -1) if labels[j] is not None and found[j][2] == in_article), in_article)
             after = next((labels[j] for j in range(i + 1, len(found)) if labels[j] is not None and found[j][2] == in_article), in_article)
-            label = (before or after) if in_article else (before and after)
+            # Without an article element nothing else tells titles and short paragraphs at the text's ends from the frame.
+            label = (before or after) if in_article or plain else (before and after)
         if label:
             kept.append(text)
     return "\n".join(kept)

@@ -74,6 +74,21 @@ def test_article_text_of_a_page(spark):
     assert len(got) == 7 and all(r.n_chars == len(r.text) for r in got) and got[1].text == ""
 
 
+def test_text_of_pages_without_an_article_element():
+    # Made up for the test: pages in several languages, framed by links and a copyright line.
+    page = '<body><ul><li><a href="/">Home</a></li><li><a href="/a">About</a></li></ul><h1>{}</h1><p>{}</p><p>{}</p><p>{}</p><p>&copy; us</p></body>'
+    texts = [
+        ("A title", "This is the first of the paragraphs, and it is long enough to be told from the frame of the page.", "Short.", "The end."),
+        ("Tytuł", "Wczoraj wieczorem mieszkańcy miasteczka spotkali się przy ratuszu, żeby wspólnie obejrzeć pokaz. " * 3, "Krótko.", "Koniec."),
+        ("Заголовок", "Вчера вечером жители городка собрались у ратуши, чтобы вместе посмотреть представление. " * 3, "Кратко.", "Конец."),
+        ("标题", "昨天晚上小镇的居民聚集在市政厅前一起观看了精彩的表演并且讨论了明年的计划。" * 6, "简短。", "结束。"),
+    ]
+    for parts in texts:
+        assert html_text.main_text(page.format(*parts)) == "\n".join(p.strip() for p in parts)
+    listed = "Blue shirt, red shirt, green shirt, " * 8
+    assert listed.strip() not in html_text.main_text(page.format("A title", texts[0][1] * 3, listed, "The end."))
+
+
 def test_relative_links_lead_to_equivalent_pages(spark):
     link = '<link rel="canonical" href="{}">'
     cases = [
