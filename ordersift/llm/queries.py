@@ -14,6 +14,7 @@ from ordersift.llm import (
     language,
     lines,
     mixing,
+    neighbours,
     passages,
     quality,
     simhash,
@@ -89,3 +90,8 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").withColumn("held_out", held_out)
     model = language.train(docs.where(~F.col("held_out")).select("lang", "text"))
     return language.identify(docs, model, "text", ["doc_id", "held_out"])
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one."""
+    return neighbours.nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
