@@ -33,9 +33,16 @@ from ordersift.schema import (
 _N = "_rows"
 
 
-def drop_exact_duplicates(df: DataFrame, columns: list[str] = ORDER_COLUMNS) -> DataFrame:
-    """One row per distinct combination of ``columns``; null equals null, text is exact."""
-    return df.select(*columns).dropDuplicates()
+def drop_exact_duplicates(
+    df: DataFrame, columns: list[str] = ORDER_COLUMNS, earliest: str | None = None
+) -> DataFrame:
+    """One row per distinct combination of ``columns``; null equals null, text is exact.
+
+    ``earliest`` names a further column of which the smallest value among the repeats is kept.
+    """
+    if earliest is None:
+        return df.select(*columns).dropDuplicates()
+    return df.groupBy(*columns).agg(F.min(earliest).alias(earliest))
 
 
 def normalize_labels(df: DataFrame, columns: list[str] = LABEL_COLUMNS) -> DataFrame:
@@ -239,6 +246,7 @@ def clean_orders(
     *,
     rows_bound: int | None = None,
     stage: Callable[[DataFrame], DataFrame] | None = None,
+    earliest: str | None = None,
 ) -> DataFrame:
     """The whole cleaning pipeline: raw export (11 or more columns) to 15 cleaned columns.
 
@@ -252,17 +260,20 @@ def clean_orders(
     category column, which has at least as many distinct values as the cleaned one.
 
     ``stage``, if given, materialises the deduplicated, standardised rows (for example by
-    writing them to a shared folder and reading them back).  The price statistics and the
-    repaired rows both read that table, so the deduplicating shuffle runs once instead of
-    once per branch, and the statistics read only the two columns they need.
+    writing them to a shared folder and reading them back), and then the few price statistics.
+    The statistics and the repaired rows both read that table, so the deduplicating shuffle runs
+    once instead of once per branch, and the statistics read only the two columns they need.
+
+    ``earliest`` names a column to keep besides: its smallest value among a row's repeats.
     """
     bound = _bound(raw, "category", rows_bound)
-    standardized = standardize(drop_exact_duplicates(raw))
+    standardized = standardize(drop_exact_duplicates(raw, earliest=earliest))
     if stage is not None:
         standardized = stage(standardized)
-    repaired = repair_prices(standardized, rows_bound=bound)
+    stats = price_stats(price_counts(standardized))
+    repaired = apply_price_stats(standardized, stats if stage is None else stage(stats), rows_bound=bound)
     dated = repaired.where(F.col("order_date").isNotNull())
-    return add_revenue_calendar(dated).select(*CLEAN_COLUMNS)
+    return add_revenue_calendar(dated).select(*CLEAN_COLUMNS, *([earliest] if earliest else []))
 
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersift.functions.dates import parse_mixed_date, utc_date
+from ordersift.functions.money import exact_sum, ratio, to_double
 from ordersift.schema import ORDER_COLUMNS
 from ordersift.session import staged
 
@@ -211,6 +212,31 @@ def late_rows_report(raw: DataFrame, late_after_days: int = 7) -> DataFrame:
     )
 
 
+def revenue_completeness(completed: DataFrame, after_days: Sequence[int] = (30, 90)) -> DataFrame:
+    """How much of each month's revenue had reached the export when the month closed, and later.
+
+    ``completed`` are completed orders with ``exported_at``, when they first reached the export.  A month
+    closes at midnight UTC.  Prices are the repaired ones throughout, so only the arrival of rows
+    makes a difference.  A month that looks weak but has a low ``share_at_close`` is late, not bad.
+    """
+    closes = F.unix_date(F.add_months(F.trunc("order_date", "month"), 1))
+    # Microseconds since 1970 don't depend on the session's time zone.
+    arrived = F.unix_micros("exported_at")
+
+    def by(days: int) -> Column:
+        in_time = arrived < (closes + days).cast("bigint") * 86_400_000_000
+        return F.coalesce(exact_sum(F.when(in_time, F.col("revenue"))), F.lit(0))
+
+    sums = completed.groupBy("month").agg(
+        F.coalesce(exact_sum("revenue"), F.lit(0)).alias("final_revenue"),
+        by(0).alias("revenue_at_close"),
+        *[by(days).alias(f"revenue_after_{days}_days") for days in after_days],
+    )
+    share = ratio(F.col("revenue_at_close"), F.col("final_revenue"))
+    amounts = [to_double(F.col(c)).alias(c) for c in sums.columns[1:]]
+    return sums.select("month", *amounts, share.alias("share_at_close")).orderBy("month")
+
+
 def approx_group_quantiles(df: DataFrame, column: str = "unit_price", by: str = "category",
                            accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 99th percentile per group with an exact count.

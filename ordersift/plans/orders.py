@@ -6,21 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordersift.operators.cleaning import clean_orders
 from ordersift.operators.filters import completed_orders, known_customers
-from ordersift.session import checkpoint_root, staged
-from ordersift.sources.tables import read_order_export
+from ordersift.schema import CLEAN_COLUMNS
+from ordersift.session import checkpoint_root, shared, staged
+from ordersift.sources.tables import read_order_export, table_path
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_order_export(spark, data_dir)
 
 
-def clean(raw_rows: DataFrame) -> DataFrame:
+def clean(raw_rows: DataFrame, earliest: str | None = None) -> DataFrame:
     """``clean_orders`` with the deduplicated, standardised rows written once and reused."""
-    return clean_orders(raw_rows, stage=lambda df: staged(df, "standardized"))
+    return clean_orders(raw_rows, stage=lambda df: staged(df, "standardized"), earliest=earliest)
+
+
+def arrived(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned orders with ``exported_at``, when the first of their repeats reached the export.
+
+    All reports on the same export files share one deduplicated table, as long as the session lasts.
+    """
+    return shared(
+        spark,
+        "cleaned",
+        table_path(data_dir, "order_export"),
+        lambda: clean(read_order_export(spark, data_dir), earliest="exported_at"),
+    )
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean(read_order_export(spark, data_dir))
+    return arrived(spark, data_dir).select(*CLEAN_COLUMNS)
 
 
 def completed(spark: SparkSession, data_dir: str) -> DataFrame:

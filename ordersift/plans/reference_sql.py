@@ -556,3 +556,151 @@ FROM order_export
 GROUP BY order_id, customer_id, order_date, category, product_name, unit_price, quantity,
          country, payment_method, channel, order_status
 """
+
+# Every slice of one to four labels, kept if it declines and none of the slices around it does.
+HIDDEN_DECLINES = """
+, slices AS (
+    SELECT GROUPING(category, country, payment_method, channel) AS free, category, country, payment_method, channel,
+           coalesce(CAST(sum(CAST(revenue AS DECIMAL(20, 6))) FILTER (WHERE month IN ('2024-04', '2024-05', '2024-06')) AS DOUBLE), 0) AS b,
+           coalesce(CAST(sum(CAST(revenue AS DECIMAL(20, 6))) FILTER (WHERE month IN ('2024-07', '2024-08', '2024-09')) AS DOUBLE), 0) AS c
+    FROM completed GROUP BY CUBE (category, country, payment_method, channel)
+),
+declining AS (
+    SELECT *, 100.0 * (c - b) / b AS change_pct FROM slices
+    WHERE free < 15 AND b > 0 AND b >= 0.01 * (SELECT b FROM slices WHERE free = 15) AND 100.0 * (c - b) / b <= -20
+)
+SELECT CASE WHEN free & 8 > 0 THEN '(all)' ELSE coalesce(category, '(missing)') END AS category,
+       CASE WHEN free & 4 > 0 THEN '(all)' ELSE coalesce(country, '(missing)') END AS country,
+       CASE WHEN free & 2 > 0 THEN '(all)' ELSE coalesce(payment_method, '(missing)') END AS payment_method,
+       CASE WHEN free & 1 > 0 THEN '(all)' ELSE coalesce(channel, '(missing)') END AS channel,
+       b AS base_revenue, c AS current_revenue, change_pct
+FROM declining d WHERE NOT EXISTS (
+    SELECT 1 FROM declining w WHERE w.free <> d.free AND w.free & d.free = d.free
+        AND (w.free & 8 > 0 OR w.category IS NOT DISTINCT FROM d.category) AND (w.free & 4 > 0 OR w.country IS NOT DISTINCT FROM d.country)
+        AND (w.free & 2 > 0 OR w.payment_method IS NOT DISTINCT FROM d.payment_method) AND (w.free & 1 > 0 OR w.channel IS NOT DISTINCT FROM d.channel)
+)
+"""
+
+_PRODUCTS = """
+, products AS (
+    SELECT c.*, (SELECT arg_max(p.product_name, length(p.product_name)) FROM product_catalog p
+                 WHERE p.product_name = c.product_name OR starts_with(c.product_name, p.product_name || ' - ')) AS entry
+    FROM completed c
+)
+"""
+
+# Runs of weeks from July 2024 with fewer than half the orders of a normal week of April to June.
+STOCKOUT_EPISODES = _PRODUCTS + """
+, normal AS (
+    SELECT entry, count(*) AS n, CAST(sum(CAST(revenue AS DECIMAL(20, 6))) AS DOUBLE) / count(revenue) AS value
+    FROM products WHERE entry IS NOT NULL AND order_date BETWEEN DATE '2024-04-01' AND DATE '2024-06-30' GROUP BY entry
+),
+weeks AS (
+    SELECT entry, w, any_value(n.n) AS normal, any_value(n.value) AS value, count(p.order_id) AS n,
+           sum(CAST(revenue AS DECIMAL(20, 6))) AS revenue, count(revenue) AS valued
+    FROM normal n CROSS JOIN range(13) r(w)
+    LEFT JOIN products p USING (entry)
+    WHERE p.order_date >= DATE '2024-07-01' + CAST(w * 7 AS INTEGER) AND p.order_date < DATE '2024-07-08' + CAST(w * 7 AS INTEGER)
+    GROUP BY entry, w
+    UNION ALL
+    SELECT entry, w, n.n, n.value, 0, NULL, 0 FROM normal n CROSS JOIN range(13) r(w)
+    WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.entry = n.entry
+        AND p.order_date >= DATE '2024-07-01' + CAST(w * 7 AS INTEGER) AND p.order_date < DATE '2024-07-08' + CAST(w * 7 AS INTEGER))
+),
+low AS (
+    SELECT *, w - row_number() OVER (PARTITION BY entry ORDER BY w) AS run FROM weeks WHERE n < normal / 13.0 / 2
+)
+SELECT entry AS product_name, DATE '2024-07-01' + CAST(min(w) * 7 AS INTEGER) AS first_week, CAST(count(*) AS INTEGER) AS weeks,
+       CAST(sum(n) AS BIGINT) AS orders, count(*) * any_value(normal) / 13.0 AS expected_orders,
+       (count(*) * any_value(normal) / 13.0 - sum(n)) * any_value(value) AS lost_revenue,
+       CAST(sum(revenue) AS DOUBLE) / nullif(sum(valued), 0) / nullif(any_value(value), 0) AS value_ratio
+FROM low GROUP BY entry, run
+"""
+
+# Revenue per order month by the time it had reached the export; repeats arrive with their first row.
+REVENUE_COMPLETENESS = """
+, arrivals AS (
+    SELECT order_id, customer_id, order_date, category, product_name, unit_price, quantity, country, payment_method, channel,
+           order_status, min(exported_at) AS arrived FROM order_export GROUP BY ALL
+),
+-- One label per row stands for the raw values, so that each cleaned row finds its own arrival.
+numbered AS (
+    SELECT *, md5(CAST(row(order_id, customer_id, order_date, category, product_name, unit_price, quantity, country,
+                           payment_method, channel, order_status) AS VARCHAR)) AS label FROM arrivals
+),
+prices AS (SELECT category, median_price FROM price_median),
+labelled AS (
+    SELECT n.arrived, r.category, r.order_status, coalesce(r.quantity, 1.0) AS quantity,
+           coalesce(r.unit_price, m.median_price) AS price, m.median_price, d.order_date AS day
+    FROM numbered n
+    JOIN (SELECT DISTINCT ON (label) label, category, order_status, quantity, unit_price FROM (
+        SELECT md5(CAST(row(o.order_id, o.customer_id, o.order_date, o.category, o.product_name, o.unit_price, o.quantity, o.country,
+                            o.payment_method, o.channel, o.order_status) AS VARCHAR)) AS label,
+               t.category, t.order_status, t.quantity, t.unit_price
+        FROM (SELECT *, row_number() OVER () AS i FROM order_export) o
+        JOIN (SELECT *, row_number() OVER () AS i FROM raw_nullified) t USING (i))) r USING (label)
+    JOIN (SELECT DISTINCT o.order_date AS text, d.order_date FROM (SELECT *, row_number() OVER () AS i FROM order_export) o
+          JOIN (SELECT *, row_number() OVER () AS i FROM raw_dated) d USING (i)) d ON d.text = n.order_date
+    LEFT JOIN prices m ON m.category = r.category
+),
+valued AS (
+    SELECT strftime(day, '%Y-%m') AS month, arrived, date_trunc('month', day) + INTERVAL 1 MONTH AS closes,
+           CAST(CASE WHEN price > 5 * u.upper_price THEN median_price ELSE price END * quantity AS DECIMAL(20, 6)) AS revenue
+    FROM labelled l LEFT JOIN price_upper u ON u.category = l.category
+    WHERE day IS NOT NULL AND order_status IN ('Delivered', 'Returned')
+),
+sums AS (
+    SELECT month, coalesce(sum(revenue), 0) AS f, coalesce(sum(revenue) FILTER (WHERE arrived < closes), 0) AS c,
+           coalesce(sum(revenue) FILTER (WHERE arrived < closes + INTERVAL 30 DAY), 0) AS c30,
+           coalesce(sum(revenue) FILTER (WHERE arrived < closes + INTERVAL 90 DAY), 0) AS c90
+    FROM valued GROUP BY month
+)
+SELECT month, CAST(f AS DOUBLE) AS final_revenue, CAST(c AS DOUBLE) AS revenue_at_close, CAST(c30 AS DOUBLE) AS revenue_after_30_days,
+       CAST(c90 AS DOUBLE) AS revenue_after_90_days, CASE WHEN f <> 0 THEN CAST(c AS DOUBLE) / CAST(f AS DOUBLE) END AS share_at_close
+FROM sums
+"""
+
+# Revenue change per category in volume, price and mix.
+PRICE_VOLUME_MIX = _PRODUCTS + """
+, per_product AS (
+    SELECT category, coalesce(entry, product_name) AS product,
+           coalesce(sum(CAST(revenue AS DECIMAL(20, 6))) FILTER (WHERE month < '2024-07'), 0) AS b,
+           coalesce(sum(CAST(revenue AS DECIMAL(20, 6))) FILTER (WHERE month >= '2024-07'), 0) AS c,
+           coalesce(sum(quantity) FILTER (WHERE month < '2024-07'), 0) AS ub, coalesce(sum(quantity) FILTER (WHERE month >= '2024-07'), 0) AS uc
+    FROM products WHERE month BETWEEN '2024-04' AND '2024-09' AND revenue IS NOT NULL GROUP BY ALL
+),
+effects AS (
+    SELECT category, sum(b) AS b, sum(c) AS c, (sum(uc) - sum(ub)) * (CAST(sum(b) AS DOUBLE) / nullif(sum(ub), 0)) AS volume,
+           coalesce(sum(uc * (CAST(c AS DOUBLE) / uc - CAST(b AS DOUBLE) / ub)) FILTER (WHERE ub > 0 AND uc > 0), 0) AS price
+    FROM per_product GROUP BY category
+)
+SELECT category, CAST(round(b, 2) AS DOUBLE) AS base_revenue, CAST(round(c, 2) AS DOUBLE) AS current_revenue, round(volume, 2) AS volume_effect,
+       CASE WHEN volume IS NOT NULL THEN round(price, 2) END AS price_effect, round(CAST(c - b AS DOUBLE) - volume - price, 2) AS mix_effect
+FROM effects
+"""
+
+# What each category's customers of April to June bought from July to September.
+CUSTOMER_SWITCHING = """
+, before AS (SELECT DISTINCT category, customer_id FROM known WHERE month IN ('2024-04', '2024-05', '2024-06')),
+later AS (SELECT * FROM known WHERE month IN ('2024-07', '2024-08', '2024-09')),
+each AS (
+    SELECT b.category, b.customer_id,
+           EXISTS (SELECT 1 FROM later l WHERE l.customer_id = b.customer_id AND l.category IS NOT DISTINCT FROM b.category) AS same,
+           EXISTS (SELECT 1 FROM later l WHERE l.customer_id = b.customer_id) AS anything
+    FROM before b
+),
+spent AS (SELECT customer_id, sum(CAST(revenue AS DECIMAL(20, 6))) AS spent FROM later GROUP BY customer_id)
+SELECT category, count(*) AS base_customers, count(*) FILTER (WHERE same) AS stayed, count(*) FILTER (WHERE anything AND NOT same) AS switched,
+       count(*) FILTER (WHERE NOT anything) AS left, CAST(coalesce(sum(spent) FILTER (WHERE anything AND NOT same), 0) AS DOUBLE) AS switched_revenue
+FROM each LEFT JOIN spent USING (customer_id) GROUP BY category
+"""
+
+# Customers by the month of their first order, and how many of them bought in each later month.
+COHORT_RETENTION = """
+, cohorts AS (SELECT customer_id, min(month) AS cohort_month FROM known GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS n FROM cohorts GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', CAST(cohort_month || '-01' AS DATE), CAST(month || '-01' AS DATE)) AS INTEGER) AS months_since,
+       any_value(n) AS cohort_customers, count(DISTINCT customer_id) AS active_customers, count(DISTINCT customer_id) / any_value(n) AS retention,
+       CAST(coalesce(sum(CAST(revenue AS DECIMAL(20, 6))), 0) AS DOUBLE) AS revenue
+FROM known JOIN cohorts USING (customer_id) JOIN sizes USING (cohort_month) GROUP BY cohort_month, month
+"""

@@ -12,10 +12,22 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersift.operators import cleaning, compare, filters, measures, ordering, profiling, segments
+from ordersift.operators import (
+    cleaning,
+    compare,
+    customers,
+    declines,
+    effects,
+    filters,
+    measures,
+    ordering,
+    profiling,
+    segments,
+)
 from ordersift.operators.joins import join_lookup
-from ordersift.plans.orders import clean, cleaned, completed, known, materialized, raw
+from ordersift.plans.orders import arrived, clean, cleaned, completed, known, materialized, raw
 from ordersift.schema import BASE_MONTHS, CLEAN_COLUMNS, CURRENT_MONTHS, RAW_COLUMNS
+from ordersift.sources.tables import read_table
 
 # --- period comparisons and trends -------------------------------------------------
 
@@ -199,7 +211,6 @@ def measure_trend(spark: SparkSession, data_dir: str,
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI cards for every saved dashboard filter state."""
-    from ordersift.sources.tables import read_table
     return measures.dashboard_refresh(completed(spark, data_dir), read_table(spark, data_dir, "slicer_states"))
 
 
@@ -385,3 +396,39 @@ def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_mix_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of completed revenue per sales channel, quarter 2 against quarter 3 of 2024."""
     return compare.share_change(materialized(completed(spark, data_dir)))
+
+
+# --- explanations of a decline ----------------------------------------------------------------
+
+
+def hidden_decline_search(spark: SparkSession, data_dir: str, base: Sequence[str] = BASE_MONTHS,
+                          current: Sequence[str] = CURRENT_MONTHS) -> DataFrame:
+    """The widest combinations of category, country, payment method and channel that lost a fifth or more."""
+    return declines.hidden_declines(completed(spark, data_dir), base=base, current=current)
+
+
+def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of weeks in the third quarter of 2024 in which a product's orders collapsed."""
+    return declines.stockout_episodes(completed(spark, data_dir), read_table(spark, data_dir, "product_catalog"))
+
+
+def revenue_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's revenue had reached the export at month end, and 30 and 90 days later."""
+    return profiling.revenue_completeness(filters.completed_orders(arrived(spark, data_dir)))
+
+
+def price_volume_mix(spark: SparkSession, data_dir: str, base: Sequence[str] = BASE_MONTHS,
+                     current: Sequence[str] = CURRENT_MONTHS) -> DataFrame:
+    """Each category's revenue change split into volume, price and product mix."""
+    return effects.price_volume_mix(completed(spark, data_dir), read_table(spark, data_dir, "product_catalog"), base, current)
+
+
+def customer_switching(spark: SparkSession, data_dir: str, base: Sequence[str] = BASE_MONTHS,
+                       current: Sequence[str] = CURRENT_MONTHS) -> DataFrame:
+    """Whether each category's earlier customers bought it again, bought only others, or left."""
+    return customers.customer_switching(known(spark, data_dir), base, current)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first month still bought in the months after it."""
+    return customers.cohort_retention(known(spark, data_dir))

@@ -11,11 +11,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Folders written by ``staged`` in this process, by application id.
 _STAGED: dict[str, list[str]] = {}
+# Results of ``shared`` in this process, by application id, name and input files.
+_SHARED: dict[str, dict[tuple, DataFrame]] = {}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -58,11 +62,32 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def files_stamp(spark: SparkSession, path: str) -> tuple:
+    """What tells the files under ``path`` from any others: their names, lengths and times of change."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.agg(F.count(F.lit(1)), F.sum("length"), F.sum(each)).first())
+
+
+def shared(spark: SparkSession, name: str, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """``make()``, or what it returned for the same unchanged files earlier in this session.
+
+    For results that rest on staged tables and that several reports start from.  They are
+    forgotten when ``remove_staged`` deletes those tables.
+    """
+    found = _SHARED.setdefault(spark.sparkContext.applicationId, {})
+    key = (name, path, *files_stamp(spark, path))
+    if key not in found or found[key].sparkSession is not spark:
+        found[key] = make()
+    return found[key]
+
+
 def remove_staged(spark: SparkSession) -> int:
     """Delete every folder that ``staged`` wrote in this application; returns their number.
 
     Call it once results that read them have been written or collected.
     """
+    _SHARED.pop(spark.sparkContext.applicationId, None)
     paths = _STAGED.pop(spark.sparkContext.applicationId, [])
     hadoop = spark.sparkContext._jsc.hadoopConfiguration()
     for path in paths:

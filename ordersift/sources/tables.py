@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ordersift.schema import RAW_COLUMNS
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a data folder (``<data_dir>/<name>.parquet``)."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_order_export(spark: SparkSession, data_dir: str) -> DataFrame:

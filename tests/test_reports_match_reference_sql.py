@@ -72,6 +72,12 @@ CASES = {
     "bi_extract_export": (jobs.bi_extract_export, R.COMPLETED_ORDERS),
     "write_raw_csv": (jobs.write_raw_csv, R.RAW_ORDER_COLUMNS),
     "query_table": (jobs.query_table, R.CATEGORY_CHANGE),
+    "hidden_decline_search": (reports.hidden_decline_search, R.HIDDEN_DECLINES),
+    "stockout_episodes": (reports.stockout_episodes, R.STOCKOUT_EPISODES),
+    "revenue_completeness": (reports.revenue_completeness, R.REVENUE_COMPLETENESS),
+    "price_volume_mix": (reports.price_volume_mix, R.PRICE_VOLUME_MIX),
+    "customer_switching": (reports.customer_switching, R.CUSTOMER_SWITCHING),
+    "cohort_retention": (reports.cohort_retention, R.COHORT_RETENTION),
 }
 
 
@@ -89,7 +95,8 @@ def test_matches_reference_sql(spark, small_dir, name):
 
 
 @pytest.mark.parametrize("name", ["category_change", "product_change", "return_rate_by_category", "new_vs_returning_revenue", "dashboard_refresh", "ntile_segments", "quantile_segments",
-                                  "cleaning_audit", "upsert_latest_orders", "sort_rows", "conflicting_order_ids"])
+                                  "hidden_decline_search", "stockout_episodes", "revenue_completeness", "price_volume_mix",
+                                  "customer_switching", "cohort_retention", "cleaning_audit", "upsert_latest_orders", "sort_rows", "conflicting_order_ids"])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     got, want = _frames(spark, odd_dir, name)
     assert_same_rows(got, want)
