@@ -270,28 +270,43 @@ def clean_orders(
     standardized = standardize(drop_exact_duplicates(raw, earliest=earliest))
     if stage is not None:
         standardized = stage(standardized)
+    return finish_orders(standardized, rows_bound=bound, stage=stage)
+
+
+def finish_orders(
+    standardized: DataFrame,
+    *,
+    rows_bound: int | None = None,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Steps 7 to 9 of ``clean_orders`` on rows that are already deduplicated and standardised.
+
+    Columns besides the order's own are kept behind the derived ones.
+    """
     stats = price_stats(price_counts(standardized))
+    bound = _bound(standardized, "category", rows_bound)
     repaired = apply_price_stats(standardized, stats if stage is None else stage(stats), rows_bound=bound)
-    dated = repaired.where(F.col("order_date").isNotNull())
-    return add_revenue_calendar(dated).select(*CLEAN_COLUMNS, *([earliest] if earliest else []))
+    more = [c for c in standardized.columns if c not in ORDER_COLUMNS]
+    return add_revenue_calendar(repaired.where(F.col("order_date").isNotNull())).select(*CLEAN_COLUMNS, *more)
 
 
-def cleaning_audit(raw: DataFrame) -> DataFrame:
+def audit_cleaning(rows_in: int, standardized: DataFrame) -> DataFrame:
     """Rows read, dropped as duplicates, dropped as undated, kept, and kept as completed.
 
-    One shuffle: the raw rows are grouped on the 11 order columns with their copy
-    counts, and the per-row rules (date parsing, status cleaning) are applied to the
-    distinct rows only.  rows_in = duplicates_dropped + undated_dropped + rows_out.
+    ``standardized`` are the distinct, standardised rows of an export of ``rows_in`` rows, so nothing is
+    deduplicated again.  rows_in = duplicates_dropped + undated_dropped + rows_out.
     """
-    distinct = raw.groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    status = normalize_label("order_status")
-    dated = parse_mixed_date("order_date").isNotNull()
-    completed = dated & status.isin(COMPLETED_STATUSES)
-    return distinct.agg(
-        F.sum("_copies").alias("rows_in"),
-        (F.sum("_copies") - F.count(F.lit(1))).alias("duplicates_dropped"),
-        F.count_if(~dated).alias("undated_dropped"),
-        F.count_if(dated).alias("rows_out"),
-        F.count_if(completed).alias("completed_rows"),
-    ).select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-               for c in ["rows_in", "duplicates_dropped", "undated_dropped", "rows_out", "completed_rows"]])
+    dated = F.col("order_date").isNotNull()
+    counts = {
+        "rows_in": F.lit(rows_in),
+        "duplicates_dropped": F.lit(rows_in) - F.count(F.lit(1)),
+        "undated_dropped": F.count_if(~dated),
+        "rows_out": F.count_if(dated),
+        "completed_rows": F.count_if(dated & F.col("order_status").isin(COMPLETED_STATUSES)),
+    }
+    return standardized.agg(*[count.cast("bigint").alias(name) for name, count in counts.items()])
+
+
+def cleaning_audit(raw: DataFrame) -> DataFrame:
+    """``audit_cleaning`` of a raw export whose rows are not standardised yet."""
+    return audit_cleaning(raw.count(), standardize(drop_exact_duplicates(raw)))

@@ -1,42 +1,50 @@
 """Planting defects in a clean order table, to test cleaning and analysis at any scale.
 
 Each operator draws per row from ``functions.draws.uniform``: a hash of a seed, a
-per-purpose salt and the row's values.  Draws are therefore repeatable and do not
-depend on how rows are partitioned; rows with identical values draw alike.
+per-purpose salt and the row's key, which rests on the row's values and its number
+among equal rows.  Draws are therefore independent, repeatable and do not depend on how
+rows are partitioned.  Operators that follow one another share the keys if
+``repeats.with_row_key`` adds them first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersift.functions.draws import uniform
+from ordersift.operators.repeats import ROW_KEY, with_row_key
 from ordersift.schema import LABEL_COLUMNS, ORDER_COLUMNS
 
 DEFAULT_SEED = 42
 
 
-ROW_KEY = "_row_key"
+def _planted(plant: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Give a generator rows with keys, and take away those that its input did not have."""
 
+    @wraps(plant)
+    def run(df: DataFrame, *args, **options) -> DataFrame:
+        if ROW_KEY in df.columns:
+            return plant(df, *args, **options)
+        return plant(with_row_key(df), *args, **options).drop(ROW_KEY)
 
-def _u(df: DataFrame, seed: int, salt: str) -> Column:
-    """The draw for ``salt``: from the row key when one was added, else from all columns."""
-    columns = [ROW_KEY] if ROW_KEY in df.columns else df.columns
-    return uniform(seed, salt, columns)
+    return run
 
 
-def with_row_key(df: DataFrame) -> DataFrame:
-    """Add a 64-bit hash of the row's values, so that a chain of steps hashes the row once."""
-    return df.withColumn(ROW_KEY, F.xxhash64(*[F.col(c) for c in df.columns]))
+def _u(seed: int, salt: str) -> Column:
+    """The row's draw for ``salt``."""
+    return uniform(seed, salt, [ROW_KEY])
 
 
+@_planted
 def inject_outliers(df: DataFrame, column: str = "unit_price", rate: float = 0.01, factor: float = 100.0,
                     seed: int = DEFAULT_SEED) -> DataFrame:
     """Multiply each non-null value of ``column`` by ``factor`` with probability ``rate``."""
     c = F.col(column)
-    hit = c.isNotNull() & (_u(df, seed, f"outlier:{column}") < rate)
+    hit = c.isNotNull() & (_u(seed, f"outlier:{column}") < rate)
     return df.withColumn(column, F.when(hit, c * F.lit(factor)).otherwise(c))
 
 
@@ -45,11 +53,12 @@ def default_thin_condition() -> Column:
     return F.col("category").isin("Fashion", "Beauty") & F.col("month").isin("2024-08", "2024-09")
 
 
+@_planted
 def thin_rows(df: DataFrame, condition: Column | None = None, rate: float = 0.55,
               seed: int = DEFAULT_SEED) -> DataFrame:
     """Drop each row matching ``condition`` with probability ``rate``; a null condition keeps the row."""
     cond = F.coalesce(condition if condition is not None else default_thin_condition(), F.lit(False))
-    return df.where(~(cond & (_u(df, seed, "thin") < rate)))
+    return df.where(~(cond & (_u(seed, "thin") < rate)))
 
 
 # Date text formats planted by mix_date_formats: (name, Spark pattern, default share).
@@ -60,11 +69,12 @@ DATE_TEXT_FORMATS = [
 ]
 
 
+@_planted
 def mix_date_formats(df: DataFrame, column: str = "order_date", weights: Sequence[float] | None = None,
                      seed: int = DEFAULT_SEED) -> DataFrame:
     """Render a date column as text, each row in one format drawn with the given shares."""
     shares = list(weights) if weights is not None else [w for _, _, w in DATE_TEXT_FORMATS]
-    u = _u(df, seed, f"dates:{column}")
+    u = _u(seed, f"dates:{column}")
     expr, cum = None, 0.0
     for (_, pattern, _), share in zip(DATE_TEXT_FORMATS, shares):
         cum += share
@@ -77,29 +87,35 @@ def mix_date_formats(df: DataFrame, column: str = "order_date", weights: Sequenc
 DEFAULT_NULL_RATES = {"customer_id": 0.04, "unit_price": 0.03, "quantity": 0.02}
 
 
+@_planted
 def inject_nulls(df: DataFrame, rates: Mapping[str, float] | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """Null each listed column independently with its rate (one salt per column)."""
     rates = dict(rates if rates is not None else DEFAULT_NULL_RATES)
-    draws = {c: _u(df, seed, f"null:{c}") for c in rates}
+    draws = {c: _u(seed, f"null:{c}") for c in rates}
     return df.withColumns({c: F.when(draws[c] >= rate, F.col(c)) for c, rate in rates.items()})
 
 
+@_planted
 def inject_duplicates(df: DataFrame, fraction: float = 0.02, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every row once, plus an exact copy of each row chosen with probability ``fraction``."""
-    return df.unionByName(df.where(_u(df, seed, "duplicate") < fraction))
+    # A copy gets a key of its own, so that a later shuffle doesn't put it next to its original.
+    copies = df.where(_u(seed, "duplicate") < fraction).withColumn(ROW_KEY, F.xxhash64(ROW_KEY, F.lit("copy")))
+    return df.unionByName(copies)
 
 
+@_planted
 def shuffle_rows(df: DataFrame, seed: int = DEFAULT_SEED, key: str = "shuffle_key") -> DataFrame:
     """Rows in a seeded pseudo-random order, with the per-row sort key in [0, 1) returned."""
-    return df.withColumn(key, _u(df, seed, "shuffle")).orderBy(key)
+    return df.withColumn(key, _u(seed, "shuffle")).orderBy(key)
 
 
+@_planted
 def dirty_labels(df: DataFrame, columns: Sequence[str] = LABEL_COLUMNS, rate: float = 0.1,
                  seed: int = DEFAULT_SEED) -> DataFrame:
     """Re-spell a share of the labels: lower or upper case, or padded with a space or tab."""
     out = {}
     for c in columns:
-        u = _u(df, seed, f"label:{c}")
+        u = _u(seed, f"label:{c}")
         x = F.col(c)
         out[c] = (F.when(u < rate * 0.4, F.lower(x))
                   .when(u < rate * 0.7, F.upper(x))
@@ -109,9 +125,10 @@ def dirty_labels(df: DataFrame, columns: Sequence[str] = LABEL_COLUMNS, rate: fl
     return df.withColumns(out)
 
 
+@_planted
 def abbreviate_countries(df: DataFrame, rate: float = 0.8, seed: int = DEFAULT_SEED) -> DataFrame:
     """Write a share of full country names as their abbreviations (USA, UK)."""
-    u = _u(df, seed, "country-alias")
+    u = _u(seed, "country-alias")
     c = F.col("country")
     return df.withColumn(
         "country",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ordersift.operators import catalog, cleaning, compare, filters, profiling, segments, synth, upsert
 from ordersift.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA, RAW_COLUMNS
-from ordersift.plans.orders import clean
+from ordersift.plans.orders import clean, cleaned, standardized
 from ordersift.session import checkpoint_root, work_dir
 from ordersift.sources import csv_exports, csv_files, export_lines
 from ordersift.sources.tables import publish_table, query_table as run_sql, read_order_export, read_table
@@ -29,9 +29,9 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir.rstrip("/") if out_dir else work_dir(spark, name)
 
 
-def publish_cleaned(spark: SparkSession, cleaned: DataFrame, location: str, table: str = PUBLISHED_TABLE) -> DataFrame:
+def publish_cleaned(spark: SparkSession, orders: DataFrame, location: str, table: str = PUBLISHED_TABLE) -> DataFrame:
     """Publish cleaned orders as a SQL table partitioned by year and quarter; returns it read back."""
-    published = publish_table(cleaned.select(*CLEAN_COLUMNS), table, location, PARTITION_COLUMNS)
+    published = publish_table(orders.select(*CLEAN_COLUMNS), table, location, PARTITION_COLUMNS)
     return published.select(*CLEAN_COLUMNS)
 
 
@@ -45,11 +45,11 @@ def clean_orders_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     rows out, completed rows) is written as JSON.  Returns the published table.
     """
     out = _out(spark, out_dir, "clean_orders_job")
-    raw = read_order_export(spark, data_dir)
-    published = publish_cleaned(spark, clean(raw), f"{out}/table", table)
+    published = publish_cleaned(spark, cleaned(spark, data_dir), f"{out}/table", table)
     csv_files.write_csv(published, f"{out}/cleaned_csv")
     csv_files.write_csv(filters.completed_orders(published), f"{out}/bi_extract")
-    cleaning.cleaning_audit(raw).write.mode("overwrite").json(f"{out}/audit")
+    rows_in = read_order_export(spark, data_dir).count()
+    cleaning.audit_cleaning(rows_in, standardized(spark, data_dir)).write.mode("overwrite").json(f"{out}/audit")
     return published
 
 
@@ -57,13 +57,13 @@ def publish_orders_table(spark: SparkSession, data_dir: str, out_dir: str | None
                          table: str = PUBLISHED_TABLE) -> DataFrame:
     """Publish cleaned orders (all statuses) as a partitioned SQL table, replacing any earlier one."""
     out = _out(spark, out_dir, "published")
-    return publish_cleaned(spark, clean(read_order_export(spark, data_dir)), f"{out}/table", table)
+    return publish_cleaned(spark, cleaned(spark, data_dir), f"{out}/table", table)
 
 
 def bi_extract_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write completed cleaned orders as a CSV extract with a header; returns it read back."""
     out = _out(spark, out_dir, "bi_extract")
-    done = filters.completed_orders(clean(read_order_export(spark, data_dir)))
+    done = filters.completed_orders(cleaned(spark, data_dir))
     csv_files.write_csv(done, f"{out}/bi_extract")
     return csv_files.read_csv(spark, f"{out}/bi_extract", CLEAN_SCHEMA)
 
@@ -82,7 +82,7 @@ def query_table(spark: SparkSession, data_dir: str, sql: str = "SELECT * FROM ca
     The views are named like the reports in ``REPORTS``.
     """
     out = _out(spark, out_dir, "query_table")
-    published = publish_cleaned(spark, clean(read_order_export(spark, data_dir)), f"{out}/table", table)
+    published = publish_cleaned(spark, cleaned(spark, data_dir), f"{out}/table", table)
     return run_sql(spark, sql, **report_views(published))
 
 
@@ -115,7 +115,7 @@ def sql_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     row's values as JSON.
     """
     out = _out(spark, out_dir, "sql_report_job")
-    published = publish_cleaned(spark, clean(read_order_export(spark, data_dir)), f"{out}/table", table)
+    published = publish_cleaned(spark, cleaned(spark, data_dir), f"{out}/table", table)
     run_sql(spark, "SELECT 1", **report_views(published))
     results = {name: spark.sql(f"SELECT * FROM {name}") for name in REPORTS}
     parts = [_as_report(n, results[n].coalesce(1)) for n in REPORTS]
@@ -135,7 +135,7 @@ def analysis_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = read_order_export(spark, data_dir)
     checkpoint_root(spark)
-    tidy = clean(raw).checkpoint()
+    tidy = cleaned(spark, data_dir).checkpoint()
     done = filters.completed_orders(tidy)
     known = filters.known_customers(done)
     sections = [
@@ -223,7 +223,7 @@ def validate_orders_against_catalog(spark: SparkSession, data_dir: str, out_dir:
     """Cleaned orders whose product, category or price disagree with the catalog; written to a quarantine."""
     out = _out(spark, out_dir, "catalog_check")
     flagged = catalog.validate_orders_against_catalog(
-        clean(read_order_export(spark, data_dir)), read_table(spark, data_dir, "product_catalog"))
+        cleaned(spark, data_dir), read_table(spark, data_dir, "product_catalog"))
     flagged.write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 
@@ -250,45 +250,41 @@ def upsert_latest_orders(spark: SparkSession, data_dir: str, batches: int = 4, o
     return table.select(*RAW_COLUMNS)
 
 
-def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean(read_order_export(spark, data_dir))
-
-
 def inject_outliers(spark: SparkSession, data_dir: str, column: str = "unit_price", rate: float = 0.01,
                     factor: float = 100.0, seed: int = synth.DEFAULT_SEED) -> DataFrame:
     """Cleaned orders with a random share of ``column`` multiplied by ``factor``."""
-    return synth.inject_outliers(_cleaned(spark, data_dir), column, rate, factor, seed)
+    return synth.inject_outliers(cleaned(spark, data_dir), column, rate, factor, seed)
 
 
 def thin_rows(spark: SparkSession, data_dir: str, rate: float = 0.55, seed: int = synth.DEFAULT_SEED) -> DataFrame:
     """Cleaned orders with a random share of Fashion and Beauty orders of August-September 2024 dropped."""
-    return synth.thin_rows(_cleaned(spark, data_dir), None, rate, seed)
+    return synth.thin_rows(cleaned(spark, data_dir), None, rate, seed)
 
 
 def mix_date_formats(spark: SparkSession, data_dir: str, seed: int = synth.DEFAULT_SEED) -> DataFrame:
     """Cleaned orders with order_date written as text in three formats."""
-    return synth.mix_date_formats(_cleaned(spark, data_dir), seed=seed)
+    return synth.mix_date_formats(cleaned(spark, data_dir), seed=seed)
 
 
 def inject_nulls(spark: SparkSession, data_dir: str, seed: int = synth.DEFAULT_SEED) -> DataFrame:
     """Cleaned orders with customer, price and quantity nulled at set rates."""
-    return synth.inject_nulls(_cleaned(spark, data_dir), seed=seed)
+    return synth.inject_nulls(cleaned(spark, data_dir), seed=seed)
 
 
 def inject_duplicates(spark: SparkSession, data_dir: str, fraction: float = 0.02,
                       seed: int = synth.DEFAULT_SEED) -> DataFrame:
     """Cleaned orders plus exact copies of a random share of them."""
-    return synth.inject_duplicates(_cleaned(spark, data_dir), fraction, seed)
+    return synth.inject_duplicates(cleaned(spark, data_dir), fraction, seed)
 
 
 def shuffle_rows(spark: SparkSession, data_dir: str, seed: int = synth.DEFAULT_SEED) -> DataFrame:
     """Cleaned orders in a seeded random order with their shuffle key."""
-    return synth.shuffle_rows(_cleaned(spark, data_dir), seed)
+    return synth.shuffle_rows(cleaned(spark, data_dir), seed)
 
 
 def synthesize_dirty_orders(spark: SparkSession, data_dir: str, seed: int = synth.DEFAULT_SEED) -> DataFrame:
     """A raw-shaped dirty export with planted defects and decline, built from the cleaned orders."""
-    return synth.synthesize_dirty_orders(_cleaned(spark, data_dir), seed)
+    return synth.synthesize_dirty_orders(cleaned(spark, data_dir), seed)
 
 
 def grow_order_export(spark: SparkSession, data_dir: str, copies: int = 3) -> DataFrame:

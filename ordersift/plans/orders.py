@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersift.operators.cleaning import clean_orders
+from ordersift.operators.cleaning import (
+    clean_orders,
+    drop_exact_duplicates,
+    finish_orders,
+    normalize_labels,
+    nullify_sentinels,
+    standardize,
+)
 from ordersift.operators.filters import completed_orders, known_customers
 from ordersift.schema import CLEAN_COLUMNS
 from ordersift.session import checkpoint_root, shared, staged
@@ -15,22 +22,42 @@ def raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_order_export(spark, data_dir)
 
 
-def clean(raw_rows: DataFrame, earliest: str | None = None) -> DataFrame:
+def clean(raw_rows: DataFrame) -> DataFrame:
     """``clean_orders`` with the deduplicated, standardised rows written once and reused."""
-    return clean_orders(raw_rows, stage=lambda df: staged(df, "standardized"), earliest=earliest)
+    return clean_orders(raw_rows, stage=lambda df: staged(df, "standardized"))
 
 
-def arrived(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned orders with ``exported_at``, when the first of their repeats reached the export.
+def standardized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct, standardised orders of an export, each with the earliest ``exported_at`` of its repeats.
 
-    All reports on the same export files share one deduplicated table, as long as the session lasts.
+    They are written once.  All reports and jobs on the same export files read that table, as long
+    as the session lasts, so an export is deduplicated once however many reports run.
     """
-    return shared(
-        spark,
-        "cleaned",
-        table_path(data_dir, "order_export"),
-        lambda: clean(read_order_export(spark, data_dir), earliest="exported_at"),
-    )
+
+    def make() -> DataFrame:
+        distinct = drop_exact_duplicates(read_order_export(spark, data_dir), earliest="exported_at")
+        return staged(standardize(distinct), "standardized")
+
+    return shared(spark, "standardized", table_path(data_dir, "order_export"), make)
+
+
+def arrived(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned orders with ``exported_at``, when the first of their repeats reached the export."""
+
+    def make() -> DataFrame:
+        return finish_orders(standardized(spark, data_dir), stage=lambda df: staged(df, "price-statistics"))
+
+    return shared(spark, "cleaned", table_path(data_dir, "order_export"), make)
+
+
+def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw rows with clean labels, written once: the price steps read them several times."""
+
+    def make() -> DataFrame:
+        distinct = drop_exact_duplicates(read_order_export(spark, data_dir))
+        return staged(nullify_sentinels(normalize_labels(distinct)), "labelled")
+
+    return shared(spark, "labelled", table_path(data_dir, "order_export"), make)
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,8 +24,7 @@ from ordersift.operators import (
     profiling,
     segments,
 )
-from ordersift.operators.joins import join_lookup
-from ordersift.plans.orders import arrived, clean, cleaned, completed, known, materialized, raw
+from ordersift.plans.orders import arrived, cleaned, completed, known, labelled, materialized, raw, standardized
 from ordersift.schema import BASE_MONTHS, CLEAN_COLUMNS, CURRENT_MONTHS, RAW_COLUMNS
 from ordersift.sources.tables import read_table
 
@@ -283,23 +282,14 @@ def fill_constants(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.fill_constants(nullify_sentinels(spark, data_dir))
 
 
-def _deduped_labelled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int | None]:
-    r = raw(spark, data_dir)
-    bound = cleaning._bound(r, "category", None)
-    df = cleaning.nullify_sentinels(cleaning.normalize_labels(cleaning.drop_exact_duplicates(r)))
-    return df, bound
-
-
 def impute_category_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated, normalised rows with missing prices set to their category's median."""
-    df, bound = _deduped_labelled(spark, data_dir)
-    return cleaning.impute_group_median(df, rows_bound=bound)
+    return cleaning.impute_group_median(labelled(spark, data_dir))
 
 
 def replace_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imputed rows with prices above 5 x their category's 99th percentile set to the median."""
-    df, bound = _deduped_labelled(spark, data_dir)
-    return cleaning.replace_group_outliers(cleaning.impute_group_median(df, rows_bound=bound), rows_bound=bound)
+    return cleaning.repair_prices(labelled(spark, data_dir))
 
 
 def drop_undated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,13 +347,12 @@ def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, dropped as duplicates, dropped as undated, kept and completed."""
-    return cleaning.cleaning_audit(raw(spark, data_dir))
+    return cleaning.audit_cleaning(raw(spark, data_dir).count(), standardized(spark, data_dir))
 
 
 def cleaning_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and distinct values per column before and after cleaning."""
-    r = raw(spark, data_dir)
-    return profiling.cleaning_quality_report(r, clean(r))
+    return profiling.cleaning_quality_report(raw(spark, data_dir), cleaned(spark, data_dir))
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

@@ -89,8 +89,12 @@ def remove_staged(spark: SparkSession) -> int:
     """
     _SHARED.pop(spark.sparkContext.applicationId, None)
     paths = _STAGED.pop(spark.sparkContext.applicationId, [])
-    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
     for path in paths:
-        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(hadoop).delete(folder, True)
+        remove_folder(spark, path)
     return len(paths)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder.  Only for folders that this process has written itself."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

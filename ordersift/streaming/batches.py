@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordersift.schema import RAW_SCHEMA
+
 BATCH = "batch_id"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """16 bytes that stand for a raw row's values in ``columns`` as a stream's state; null equals null."""
+    # Adding 0.0 makes a negative zero equal to zero, as it is when whole rows are compared.
+    values = [F.col(c) + F.lit(0.0) if RAW_SCHEMA[c].dataType == T.DoubleType() else F.col(c) for c in columns]
+    named = F.struct(*[v.alias(c) for v, c in zip(values, columns, strict=True)])
+    return F.unhex(F.md5(F.to_json(named, {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"})))
+
+
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write one micro-batch's rows to ``folder/batch_id=<id>``, replacing an earlier attempt."""
     df.write.mode("overwrite").parquet(f"{folder}/{BATCH}={int(batch_id)}")

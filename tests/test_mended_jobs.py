@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from ordersift.functions.text import normalize_label
 from ordersift.operators import compare, measures, synth, upsert
-from ordersift.plans import jobs
+from ordersift.plans import jobs, orders
 from ordersift.session import remove_staged, staged
 from ordersift.sources.export_lines import judge_lines
+from ordersift.sources.tables import publish_table
 
 ORDERS = "order_id string, customer_id string, category string, channel string, revenue double, month string, quarter int, year int"
 
@@ -114,3 +115,33 @@ def test_staged_folders_are_removed(spark):
     path = staged(spark.range(5), "numbers").inputFiles()[0].removeprefix("file:").rpartition("/")[0]
     assert os.path.isdir(path)
     assert remove_staged(spark) >= 1 and not os.path.exists(path)
+
+
+def test_defects_in_equal_rows_are_independent(spark):
+    """4,000 equal rows: each draws for itself, and the shares don't depend on the partitions."""
+    equal = spark.range(4000).selectExpr("'a' AS customer_id", "10.0D AS unit_price", "1.0D AS quantity", "'Beauty' AS category", "'2024-08' AS month")
+    changed = [synth.inject_outliers(equal.repartition(n), rate=0.3).where("unit_price > 10").count() for n in (1, 7)]
+    assert changed[0] == changed[1] and abs(changed[0] - 1200) < 90
+    assert abs(synth.inject_nulls(equal, {"quantity": 0.3}).where("quantity is null").count() - 1200) < 90
+    assert abs(synth.thin_rows(equal, rate=0.3).count() - 2800) < 90
+    assert abs(synth.inject_duplicates(equal, 0.3).count() - 5200) < 90
+    assert synth.inject_nulls(equal).columns == equal.columns
+
+
+def test_reports_on_the_same_export_clean_it_once(spark, small_dir, scratch_dir):
+    spark.read.parquet(f"{small_dir}/order_export.parquet").write.parquet(f"{scratch_dir}/order_export.parquet")
+    first = orders.standardized(spark, scratch_dir)
+    assert set(orders.standardized(spark, scratch_dir).inputFiles()) == set(first.inputFiles())
+    count = orders.cleaned(spark, scratch_dir).count()
+    # More files are another export.
+    spark.read.parquet(f"{small_dir}/order_export.parquet").withColumn("order_id", F.concat("order_id", F.lit("x"))).write.mode(
+        "append").parquet(f"{scratch_dir}/order_export.parquet")
+    assert orders.cleaned(spark, scratch_dir).count() == 2 * count
+    remove_staged(spark)
+    assert orders.cleaned(spark, scratch_dir).count() == 2 * count
+
+
+def test_published_tables_leave_two_versions(spark, scratch_dir):
+    for n in (3, 4, 5):
+        assert publish_table(spark.range(n), "short_history", scratch_dir).count() == n
+    assert len(glob.glob(f"{scratch_dir}/version_*")) == 2
