@@ -44,6 +44,9 @@ FRAME_NAMES = frozenset(
     """.split()
 )
 ARTICLE = frozenset(("article", "main"))
+# Elements that are text whatever they are called, and first words of names that only describe an element.
+TEXT_ITSELF = frozenset("article h1 h2 h3 h4 h5 h6".split())
+DESCRIBING = frozenset("has with no category tag".split())
 WHOLE_PAGE = frozenset(("html", "body", "main"))
 INLINE = frozenset(
     """
@@ -56,7 +59,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*+> | <(/?)([a-zA-Z][^\s/>]*+)((?:[^"'>]++|"[^"]*+"|'[^']*+')*+)>""", re.S | re.X
 )
-NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+))""", re.I)
+NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+))""", re.I)
 WORD = re.compile(r"[^\W\d_]+")
 # Chinese, Japanese and Korean characters, which say as much as several letters.
 WIDE = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]")
@@ -65,25 +68,32 @@ WIDE = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]")
 def _is_frame(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in FRAME or (tag == "header" and not in_article):
         return True
-    if tag in WHOLE_PAGE or not attributes:
+    if tag in WHOLE_PAGE or tag in TEXT_ITSELF or not attributes:
         return False
-    named = " ".join("".join(m) for m in NAMES.findall(attributes))
-    return not FRAME_NAMES.isdisjoint(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", named).lower()))
+    for kind, *values in NAMES.findall(attributes):
+        for name in "".join(values).split():
+            words = re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower())
+            # "has-sidebar" and "category-social" describe the text; the id "search-for-meaning" is a heading's.
+            described = words[0] in DESCRIBING or (kind.lower() == "id" and not FUNCTION_WORDS.isdisjoint(words[1:]))
+            if not described and not FRAME_NAMES.isdisjoint(words):
+                return True
+    return False
 
 
 def blocks(html: str) -> Iterator[tuple[str, int, bool]]:
     """(text, linked characters, inside an article) of each block outside the page's frame."""
     parts: list[str] = []
     linked = articles = depth = 0
+    plain = False  # whether the block has words outside links
     in_link, skipped, at = False, "", 0
 
     def close() -> Iterator[tuple[str, int, bool]]:
-        nonlocal linked
+        nonlocal linked, plain
         text = " ".join("".join(parts).split())
         if text:
-            yield text, linked, articles > 0
+            yield text, linked if plain else len(text) * (linked > 0), articles > 0
         parts.clear()
-        linked = 0
+        linked, plain = 0, False
 
     while at < len(html):
         mark = MARKUP.search(html, at)
@@ -92,6 +102,7 @@ def blocks(html: str) -> Iterator[tuple[str, int, bool]]:
             piece = unescape(piece)
             parts.append(piece)
             linked += in_link * len(piece.strip())
+            plain = plain or not in_link and WORD.search(piece) is not None
         if not mark:
             break
         at = mark.end()
@@ -129,7 +140,7 @@ def blocks(html: str) -> Iterator[tuple[str, int, bool]]:
 
 def first_label(text: str, linked: int, in_article: bool) -> bool | None:
     """True for text, False for the page's frame, None if the block alone doesn't tell."""
-    if linked > 0.5 * len(text):
+    if linked >= len(text) or (linked > 0.5 * len(text) and not in_article):
         return False
     if "©" in text and not in_article:
         return False
@@ -161,19 +172,29 @@ def main_text(html: str | None) -> str:
         labels = [_label_by_length(text, linked) for text, linked, _ in found]
     else:
         labels = [first_label(*b) for b in found]
+    before = _nearest(found, labels)
+    after = _nearest(found[::-1], labels[::-1])[::-1]
     kept = []
-    for i, (text, _, in_article) in enumerate(found):
-        label = labels[i]
+    for (text, _, in_article), label, one, other in zip(found, labels, before, after, strict=True):
         if label is None:
-            before = next((labels[j] for j in range(i - 1, -1, -1) if labels[j] is not None and found[j][2] == in_article), in_article)
-            after = next((labels[j] for j in range(i + 1, len(found)) if labels[j] is not None and found[j][2] == in_article), in_article)
             # Without an article element nothing else tells titles and short paragraphs at the text's ends from the frame.
-            label = (before or after) if in_article or plain else (before and after)
+            label = (one or other) if in_article or plain else (one and other)
         if label:
             kept.append(text)
     return "\n".join(kept)
 
 
+def _nearest(found: list[tuple[str, int, bool]], labels: list[bool | None]) -> list[bool]:
+    """The label of the last decided block before each, of those as far inside or outside the article."""
+    last = {True: True, False: False}
+    out = []
+    for (_, _, in_article), label in zip(found, labels, strict=True):
+        out.append(last[in_article])
+        if label is not None:
+            last[in_article] = label
+    return out
+
+
 def extract_text(pages: DataFrame, keep: list[str], html: str = "html") -> DataFrame:
     """Columns ``keep`` with ``text`` and ``n_chars`` for every row; null pages give an empty text."""
 
