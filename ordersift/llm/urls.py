@@ -64,6 +64,24 @@ def _without_dots(path: Column) -> Column:
     return F.array_join(F.aggregate(steps, F.array().cast("array<string>"), take), "/")
 
 
+def _decoded(link: Column) -> Column:
+    """An attribute's value with its character references replaced, each once."""
+    # Every piece but the first starts with an ampersand.
+    pieces = F.split(link, "(?=&)")
+    named = {"&amp;": "&", "&quot;": '"', "&apos;": "'", "&lt;": "<", "&gt;": ">"}
+
+    def decode(piece: Column) -> Column:
+        digits = F.regexp_extract(piece, "^&#([0-9]{1,5})(?![0-9]);?", 1)
+        code = F.when(digits != "", F.conv(digits, 10, 16)).otherwise(F.regexp_extract(piece, "^&#[xX]([0-9a-fA-F]{1,4})(?![0-9a-fA-F]);?", 1))
+        char = F.decode(F.unhex(F.lpad(code, 4, "0")), "UTF-16BE")
+        out = F.when((code != "") & (F.length(code) <= 4), F.concat(char, F.regexp_replace(piece, "^&#[xX]?[0-9a-fA-F]+;?", ""))).otherwise(piece)
+        for reference, value in named.items():
+            out = F.when(F.startswith(piece, F.lit(reference)), F.concat(F.lit(value), F.substring(piece, len(reference) + 1, 1 << 30))).otherwise(out)
+        return out
+
+    return F.array_join(F.transform(pieces, decode), "")
+
+
 def _absolute(link: Column, page: Column) -> Column:
     """A link found in a page, resolved against the page's own url; null if it leads to no page, like ``mailto:``."""
     site = F.regexp_extract(page, r"(?s)^(.*?://[^/?#]*)", 1)
@@ -106,7 +124,7 @@ def judge_urls(
             host_of(F.col("url")).alias("host"),
             path_of(F.col("url")).alias("path"),
             address(F.col("url")).alias("address"),
-            F.filter(F.transform("links", lambda x: _absolute(x, F.col("url"))), lambda x: x.isNotNull()).alias("links"),
+            F.filter(F.transform(F.transform("links", _decoded), lambda x: _absolute(x, F.col("url"))), lambda x: x.isNotNull()).alias("links"),
         ).withColumn("own", matching_rule(F.col("host"), F.col("path"), rules)),
         "page-links",
     )

@@ -89,6 +89,37 @@ def test_text_of_pages_without_an_article_element():
     assert listed.strip() not in html_text.main_text(page.format("A title", texts[0][1] * 3, listed, "The end."))
 
 
+def test_names_that_only_describe_the_article():
+    # Made up for the test: class names and ids that hold words of menus and adverts.
+    text = "This is some of the text and it is long enough to be told from the frame, as it has the words."
+    pages = [
+        '<article class="post category-social"><p>{}</p></article>', '<article class="post tag-search"><p>{}</p></article>',
+        '<div class="content has-sidebar"><p>{}</p></div>', '<article><section id="search-for-meaning"><p>{}</p></section></article>',
+        '<article><p>{}</p><div class="social-links">Share</div><p><a href="x">One</a> | <a href="y">Two</a></p></article>',
+    ]
+    assert {html_text.main_text(page.format(text)) for page in pages} == {text}
+    heading = '<article><h2 id="related-work">Related work</h2><p>{}</p><p>See <a href="x">this much longer title of a link</a>.</p></article>'
+    assert html_text.main_text(heading.format(text)) == f"Related work\n{text}\nSee this much longer title of a link."
+
+
+def test_very_many_short_blocks_keep_their_neighbours_label():
+    page = "<article><p>a b</p>" + "<p>c</p>" * 100_000 + "</article>" + "<p>d</p>" * 100_000
+    assert html_text.main_text(page).count("\n") == 100_000
+
+
+def test_character_references_in_links(spark):
+    link = '<link rel="canonical" href="http://d.com/no?a=1{}b=2">'
+    rows = [(i, f"http://e.com/{i}", link.format(ref)) for i, ref in enumerate(["&amp;", "&#38;", "&#x26;", "&", "&#038;", "&amp;amp;"])]
+    rows += [(10, "http://d.com/no?a=1&b=2", None), (11, "http://e.com/11", '<meta http-equiv="refresh" content="0; url=/no&#47;&#x00e9;&copy;">'),
+             (12, "http://e.com/no/é&copy;", None)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    got = urls.judge_urls(pages, rules=(("d.com/no", "block"), ("e.com/no/", "block"))).collect()
+    assert all(r.verdict == "block" for r in got)
+    # Other parameters are another address, which the same rule fits here; decoding happens once.
+    decoded = spark.range(1).select(urls._decoded(F.lit("a&amp;#38;b&lt&#99999;&#x1F600;&"))).first()[0]
+    assert decoded == "a&#38;b&lt&#99999;&#x1F600;&"
+
+
 def test_relative_links_lead_to_equivalent_pages(spark):
     link = '<link rel="canonical" href="{}">'
     cases = [
