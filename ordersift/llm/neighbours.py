@@ -169,7 +169,7 @@ def nearest_neighbours(
                     yield from block.answer(some.column("vec_id").to_numpy(), _matrix(some.column("vector")), k)
 
     columns = ["block", "asks", "vec_id", "vector"]
-    together = dealt.select(columns).union(asked.select(columns)).repartition(blocks, "block").sortWithinPartitions("block", "asks")
+    together = dealt.select(columns).union(asked.select(columns)).repartitionById(blocks, F.col("block").cast("int")).sortWithinPartitions("block", "asks")
     found = together.mapInArrow(search, "query_id bigint, vec_id bigint, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
