@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from ordersift.llm.words import NOT_SPACE, bound, covered, gram_hashes, spaced_words
 from ordersift.session import staged
 
+# Documents that the prior counts as if hosts don't differ.
+EQUAL_HOSTS = 1e6
 SYMBOLS = r"[#*$%&|<>]"
 
 
@@ -68,23 +70,36 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
+def prior_weight(n: int, failures: int, spread: float, chance: float) -> float:
+    """How many documents the prior counts as: the fewer, the more the hosts really differ.
+
+    ``spread`` is the variance of the hosts' failure rates, ``chance`` the mean of one over their sizes.
+    With equal hosts the variance would be rate x (1 - rate) x ``chance``.
+    """
+    single = failures * (n - failures) / n**2 if n else 0.0
+    beyond = (spread / single - chance) / (1 - chance) if single and chance < 1 else 0.0
+    return min(max(1.0, 1 / beyond - 1), EQUAL_HOSTS) if beyond > 0 else EQUAL_HOSTS
+
+
 def failing_hosts(judged: DataFrame, host: str, failed: str, max_failure_rate: float) -> DataFrame:
     """Hosts whose shrunken failure rate is above the limit, with ``n``, ``failures`` and ``rate``.
 
-    The prior is a beta distribution with the pooled failure rate as its mean; its weight comes
-    from the variance of the hosts' rates, at least one document's worth.  One row of sums
-    reaches the driver.
+    The prior is a beta distribution with the pooled failure rate as its mean.  Its weight, at least
+    one document's worth, comes from how much the hosts' rates vary beyond what chance alone gives
+    hosts of their sizes; if they don't, all hosts count as equal.  One row of sums reaches the driver.
     """
     hosts = judged.where(F.col(host).isNotNull()).groupBy(host).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col(failed).cast("bigint")).alias("failures")
     )
     rate = F.col("failures") / F.col("n")
     seen = hosts.agg(
-        F.sum("n").alias("n"), F.sum("failures").alias("failures"), F.var_pop(rate).alias("spread")
+        F.sum("n").alias("n"),
+        F.sum("failures").alias("failures"),
+        F.var_pop(rate).alias("spread"),
+        F.avg(1 / F.col("n")).alias("chance"),
     ).first()
+    weight = prior_weight(seen["n"] or 0, seen["failures"] or 0, seen["spread"] or 0.0, seen["chance"] or 1.0)
     mean = (seen["failures"] or 0) / (seen["n"] or 1)
-    spread = seen["spread"] or 0.0
-    weight = max(1.0, mean * (1 - mean) / spread - 1) if spread > 0 else 1e6
     shrunken = (F.col("failures") + F.lit(mean * weight)) / (F.col("n") + F.lit(weight))
     return hosts.withColumn("rate", shrunken).where(F.col("rate") > max_failure_rate)
 

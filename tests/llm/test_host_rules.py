@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import random
 import re
 
-from ordersift.llm.host_rules import apply_host_rules
+from ordersift.llm.host_rules import apply_host_rules, prior_weight
 
 from .rows import ODD_TEXTS, documents, prose
 
@@ -52,5 +53,21 @@ def test_a_failing_host_takes_its_documents_down(spark):
     assert got[203] == (False, True)
 
 
+def test_hosts_that_differ_by_chance_alone_count_as_equal():
+    rng = random.Random(7)
+
+    def weight(rates: list[float], size: int) -> float:
+        found = [sum(rng.random() < rate for _ in range(size)) for rate in rates]
+        shares = [f / size for f in found]
+        mean = sum(shares) / len(shares)
+        spread = sum((s - mean) ** 2 for s in shares) / len(shares)
+        return prior_weight(size * len(rates), sum(found), spread, 1 / size)
+
+    assert weight([0.2] * 5000, 5) > 50
+    # Rates drawn from a beta distribution worth six documents.
+    assert 5 < weight([rng.betavariate(2, 4) for _ in range(20_000)], 10) < 7
+    assert prior_weight(0, 0, 0.0, 1.0) == prior_weight(9, 0, 0.0, 0.5) == 1e6 and prior_weight(100, 50, 0.25, 0.02) == 1
+
+
 def test_empty_table(spark):
     assert apply_host_rules(documents(spark, []), ["doc_id"]).count() == 0
