@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ordersift.operators import cleaning, ordering, synth, upsert
 from ordersift.operators.segments import ntile_bucket
-from ordersift.plans import reports
 from ordersift.sources import csv_files
 from ordersift.sources.export_lines import NULL_TOKENS, judge_lines
 from ordersift.sources.tables import read_order_export, read_table
