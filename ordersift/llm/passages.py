@@ -8,7 +8,8 @@ passages, are brought together in shards.  Each shard sorts its suffixes by indu
 the repeats off the common prefixes.
 
 An owner shared by more differing runs than fit a shard is spread out: each of its strings is
-compared by hash instead.
+compared by hash instead.  Owners of a large share of all runs, as boilerplate in every document
+has them, are counted before they are shuffled, so that no task gets all of their runs.
 """
 
 from __future__ import annotations
@@ -142,26 +143,49 @@ def _spread_repeats(crowded: DataFrame, length: int) -> DataFrame:
     return strings.join(twice, "string").select("row", "start", F.lit(length).alias("size"))
 
 
-def repeated_spans(docs: DataFrame, length: int, most_together: int = 20_000) -> DataFrame:
+def _busy_owners(docs: DataFrame, length: int, sampled: float, share: float) -> list[int]:
+    """Owners of at least ``share`` of the runs in a sample of the texts: no more than 1 / ``share`` of them."""
+    counts = staged(_find_runs(docs.sample(sampled, seed=1), length).groupBy("owner").count(), "sampled-owners")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return [r["owner"] for r in counts.where(F.col("count") >= share * total).collect()]
+
+
+def repeated_spans(
+    docs: DataFrame, length: int, most_together: int = 20_000, sampled: float = 0.02, busy_share: float = 0.002
+) -> DataFrame:
     """(row, start, size) of stretches that cover every repeated string of ``length`` bytes; they may overlap.
 
     ``docs`` has (row, text); rows with equal ids must have equal texts, and count as copies.
+    ``sampled`` and ``busy_share`` say how owners of very many runs are found.  They decide how the work
+    is dealt out, not what is found.
     """
-    alike = Window.partitionBy("owner").orderBy("digest")
-    whole = Window.partitionBy("owner")
-    found = _find_runs(docs, length)
+    busy = _busy_owners(docs, length, sampled, busy_share)
+    # Runs of busy owners are dealt out at random here and compared below; all others have part -1.
+    part = F.when(F.col("owner").isin(busy), F.pmod(F.xxhash64("row", "start"), F.lit(1000))).otherwise(-1)
+    whole = Window.partitionBy("owner", "part")
+    alike = whole.orderBy("digest")
     shared = staged(
-        found.withColumns(
+        _find_runs(docs, length)
+        .withColumn("part", part.cast("int"))
+        .withColumns(
             {
                 "opens": F.coalesce(F.lag("digest").over(alike) != F.col("digest"), F.lit(True)),
                 "closes": F.coalesce(F.lead("digest").over(alike) != F.col("digest"), F.lit(True)),
                 "differing": F.min("digest").over(whole) != F.max("digest").over(whole),
             }
-        ).where("differing or not opens or not closes"),
+        )
+        .where("part >= 0 or differing or not opens or not closes"),
         "shared-runs",
     )
-    copies = shared.where("not opens or not closes").select("row", "start", "size")
-    edges = shared.where("differing and opens").select("owner", "digest", "row", "start", "size")
+    copies = shared.where("part < 0 and not (opens and closes)").select("row", "start", "size")
+    edges = shared.where("part < 0 and differing and opens").select("owner", "digest", "row", "start", "size")
+    if busy:
+        crowd = shared.where("part >= 0").select("owner", "digest", "row", "start", "size")
+        one = F.min(F.struct("row", "start", "size")).alias("one")
+        kinds = staged(crowd.groupBy("owner", "digest").agg(F.count(F.lit(1)).alias("n"), one), "busy-runs")
+        differing = kinds.groupBy("owner").count().where("count > 1")
+        copies = copies.union(crowd.join(kinds.where("n > 1"), ["owner", "digest"], "left_semi").select("row", "start", "size"))
+        edges = edges.union(kinds.join(differing, "owner", "left_semi").select("owner", "digest", "one.*"))
     sizes = edges.agg(F.sum(F.col("size").cast("bigint"))).first()[0] or 0
     crowds = staged(edges.groupBy("owner").count().where(F.col("count") > most_together).select("owner"), "crowded-owners")
     wanted = edges.groupBy("row").agg(F.collect_list(F.struct("owner", "digest", "start", "size")).alias("runs"))

@@ -1,8 +1,10 @@
-"""Suffix arrays by induced sorting, and the longest common prefixes in text order, in numpy.
+"""Suffix arrays by induced sorting, and the longest common prefixes in text order.
 
 The induction that fills the array walks through the buckets of first bytes; within a bucket all
 entries that are known so far are extended at once, so the work is a few array operations per
-bucket and turn.
+bucket and turn.  Where pieces between leftmost-smaller positions repeat, the string of their ranks
+is sorted in the same way first.  Such strings have almost as many buckets as entries, so there the
+induction goes from entry to entry.
 """
 
 from __future__ import annotations
@@ -54,27 +56,44 @@ def _induce(text: np.ndarray, smaller: np.ndarray, starts: np.ndarray) -> np.nda
     return order
 
 
-def _rank_names(names: np.ndarray) -> np.ndarray:
-    """Order of the suffixes of ``names``: pairs of neighbours are named anew until all names differ."""
-    step, top = 1, names.max() + 1
-    while top < len(names):
-        later = np.append(names[step:] + 1, np.zeros(min(step, len(names)), np.int64))[: len(names)]
-        distinct, names = np.unique(names * (top + 1) + later, return_inverse=True)
-        step, top = 2 * step, len(distinct)
-    return np.argsort(names)
+def _induce_ranks(ranks: np.ndarray, smaller: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The same as ``_induce`` for a string of whole numbers of any size."""
+    text, rising = ranks.tolist(), smaller.tolist()
+    ends = np.cumsum(np.bincount(ranks))
+    order = [-1] * len(text)
+    back = ends.tolist()
+    for at in reversed(starts.tolist()):
+        back[text[at]] -= 1
+        order[back[text[at]]] = at
+    front = [0, *ends.tolist()]
+    order[front[text[-1]]] = len(text) - 1
+    front[text[-1]] += 1
+    for place in range(len(text)):
+        before = order[place] - 1
+        if before >= 0 and not rising[before]:
+            order[front[text[before]]] = before
+            front[text[before]] += 1
+    back = ends.tolist()
+    for place in range(len(text) - 1, -1, -1):
+        before = order[place] - 1
+        if before >= 0 and rising[before]:
+            back[text[before]] -= 1
+            order[back[text[before]]] = before
+    return np.array(order, np.int32)
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Start positions of all suffixes of a byte array, in order."""
+    """Start positions of all suffixes, in order, of a byte array or a string of ranks."""
     if len(text) < 2:
         return np.arange(len(text), dtype=np.int32)
+    induce = _induce if text.dtype == np.uint8 else _induce_ranks
     smaller = _smaller_than_next(text)
     starts = np.flatnonzero(smaller & np.concatenate([[False], ~smaller[:-1]])).astype(np.int32)
     if len(starts) < 2:
-        return _induce(text, smaller, starts)
+        return induce(text, smaller, starts)
     # Sort the pieces between leftmost-smaller positions, and name them by their rank.
     by_char = starts[np.argsort(text[starts], kind="stable")]
-    rough = _induce(text, smaller, by_char)
+    rough = induce(text, smaller, by_char)
     leftmost = np.zeros(len(text), bool)
     leftmost[starts] = True
     pieces = rough[leftmost[rough]]
@@ -82,9 +101,11 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     length[starts] = np.append(np.diff(starts) + 1, len(text) - starts[-1] + 1)
     same = length[pieces[1:]] == length[pieces[:-1]]
     same &= common_prefixes(text, pieces[1:], pieces[:-1], length[pieces[1:]]) >= length[pieces[1:]]
-    names = np.zeros(len(text), np.int64)
-    names[pieces] = np.concatenate([[0], np.cumsum(~same)])
-    return _induce(text, smaller, starts[_rank_names(names[starts])])
+    if same.any():
+        names = np.zeros(len(text), np.int64)
+        names[pieces] = np.concatenate([[0], np.cumsum(~same)])
+        pieces = starts[suffix_array(names[starts])]
+    return induce(text, smaller, pieces)
 
 
 def common_prefixes(text: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarray | None = None) -> np.ndarray:

@@ -83,6 +83,14 @@ def test_suffix_arrays_match_sorting():
         assert suffixes.suffix_array(np.frombuffer(text, np.uint8)).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_suffix_arrays_of_repeats_within_repeats():
+    words = [b"a", b"ab"]
+    while len(words[-1]) < 3000:  # every piece repeats, and so do the pieces of their ranks
+        words.append(words[-1] + words[-2])
+    for text in [words[-1], b"ab" * 900 + b"b", prose(5, 150).encode() * 3, bytes(2000)]:
+        assert suffixes.suffix_array(np.frombuffer(text, np.uint8)).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
+
+
 def test_repeated_passages_match_brute_force(spark):
     shared = prose(11, 60)
     texts = [*ODD_TEXTS, prose(12, 50) + shared + prose(13, 50), "é" + shared[3:] + "end", shared[:199], prose(14, 25) * 3, prose(15, 90)]
@@ -94,9 +102,10 @@ def test_repeated_passages_match_brute_force(spark):
         gone = {p + k for p in range(len(t) - 199) if seen[t[p : p + 200]] > 1 for k in range(200)}
         spans = sum(p - 1 not in gone for p in gone)
         wanted[i, len(t), len(gone), spans, hashlib.sha256(bytes(c for p, c in enumerate(t) if p not in gone)).digest()] += 1
-    for most in (20_000, 1):  # the second way spreads every crowded owner out
+    # The usual way; with every crowded owner spread out; with every owner counted as a busy one; with both.
+    for way in [(20_000, 0.02, 0.002), (1, 0.02, 0.002), (20_000, 1.0, 0.0), (1, 1.0, 0.0)]:
         named = passages.repeated_spans.__defaults__
-        passages.repeated_spans.__defaults__ = (most,)
+        passages.repeated_spans.__defaults__ = way
         got = passages.remove_repeated_passages(documents(spark, rows)).collect()
         passages.repeated_spans.__defaults__ = named
         assert Counter((*r[:4], hashlib.sha256(r.kept).digest()) for r in got) == wanted
