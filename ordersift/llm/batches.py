@@ -8,8 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Bytes that arrays are made from at once.
+MAX_PART = 1 << 21
 
-def text_pieces(texts: pa.Array, max_bytes: int = 1 << 21) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+
+def text_pieces(texts: pa.Array, max_bytes: int = MAX_PART) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield (first row, last row + 1, bytes, offsets) of consecutive rows.
 
     The rows' UTF-8 bytes lie one after another; row ``first + i`` has

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersift.llm.batches import text_pieces
+from ordersift.llm.batches import MAX_PART, text_pieces
 
 BUCKET_BITS = 15
 UNKNOWN = "und"
@@ -51,6 +52,22 @@ def trigram_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     return rows, (mixed >> np.uint32(32 - BUCKET_BITS)).astype(np.int64)
 
 
+def trigram_parts(data: np.ndarray, offsets: np.ndarray, most: int = MAX_PART) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``trigram_buckets`` of some texts; one text of over ``most`` bytes comes in parts."""
+    if len(data) <= most or len(offsets) != 2:
+        yield trigram_buckets(data, offsets)
+        return
+    opens = (data & 0xC0) != 0x80
+    cuts = [0, *(at + int(opens[at : at + 4].argmax()) for at in range(most, len(data), most)), len(data)]
+    for start, end in pairwise(cuts):
+        # A character more on both sides shows the letters at the edges their neighbours; it isn't counted itself.
+        left = start - 1 - int(opens[max(start - 4, 0) : start][::-1].argmax()) if start else 0
+        right = end + 1 + int(np.append(opens[end + 1 : end + 4], True).argmax()) if end < len(data) else end
+        skipped, last = (data[a:b].tobytes().decode("utf-8", "replace").isalpha() for a, b in [(left, start), (end, right)])
+        rows, buckets = trigram_buckets(data[left:right], np.array([0, right - left]))
+        yield rows[skipped : len(rows) - last], buckets[skipped : len(rows) - last]
+
+
 def count_trigrams(texts: DataFrame) -> DataFrame:
     """(lang, bucket, n) summed over all rows of (lang, text)."""
 
@@ -59,11 +76,11 @@ def count_trigrams(texts: DataFrame) -> DataFrame:
         for batch in batches:
             names = np.array(batch.column("lang").to_pylist(), object)
             for first, last, data, offsets in text_pieces(batch.column("text")):
-                rows, buckets = trigram_buckets(data, offsets)
                 labels, codes = np.unique(names[first:last].astype(str), return_inverse=True)
-                for k, lang in enumerate(labels):
-                    seen = np.bincount(buckets[codes[rows] == k], minlength=1 << BUCKET_BITS)
-                    totals[str(lang)] = totals.get(str(lang), 0) + seen
+                for rows, buckets in trigram_parts(data, offsets):
+                    for k, lang in enumerate(labels):
+                        seen = np.bincount(buckets[codes[rows] == k], minlength=1 << BUCKET_BITS)
+                        totals[str(lang)] = totals.get(str(lang), 0) + seen
         for lang, seen in totals.items():
             used = np.flatnonzero(seen)
             yield pa.RecordBatch.from_arrays(
@@ -104,13 +121,16 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], text: str, ke
             found = np.full(batch.num_rows, UNKNOWN, object)
             sure = np.zeros(batch.num_rows)
             for first, last, data, offsets in text_pieces(batch.column("_text")):
-                rows, buckets = trigram_buckets(data, offsets)
                 n = last - first
-                if not len(rows) or not names:
+                total, letters = np.zeros((len(names), n)), np.zeros(n, np.int64)
+                for rows, buckets in trigram_parts(data, offsets):
+                    letters += np.bincount(rows, minlength=n)
+                    for own, sums in zip(logs, total, strict=True):
+                        sums += np.bincount(rows, weights=own[buckets], minlength=n)
+                if not letters.any() or not names:
                     continue
-                total = np.stack([np.bincount(rows, weights=own[buckets], minlength=n) for own in logs])
                 best = total.argmax(axis=0)
-                known = np.flatnonzero(np.bincount(rows, minlength=n))
+                known = np.flatnonzero(letters)
                 odds = np.exp(total - total.max(axis=0)).sum(axis=0)
                 found[first + known] = np.array(names, object)[best[known]]
                 sure[first + known] = 1 / odds[known]

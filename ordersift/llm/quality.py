@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersift.llm import boosting
-from ordersift.llm.batches import text_pieces
+from ordersift.llm.batches import MAX_PART, text_pieces
 from ordersift.session import staged
 
 # The score from which a document counts as good.
@@ -43,32 +43,63 @@ for _i, _chars in enumerate(KINDS.values()):
 _MIX = np.random.default_rng(1).integers(1, 2**63, 256, dtype=np.uint64)
 
 
-def statistics(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A row of ``STATISTICS`` for each text; empty texts give zeros."""
-    n, size = len(offsets) - 1, np.diff(offsets)
-    kinds = len(KINDS) + 2
-    row = np.repeat(np.arange(n), size)
+def _counts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What can be added up, a row for each text, and each word's text and hash.
+
+    A row holds the bytes of each kind, and then the number of words, of words equal to the one
+    before, of one-byte words, and of bytes in words.
+    """
+    n, kinds = len(offsets) - 1, len(KINDS) + 2
+    row = np.repeat(np.arange(n), np.diff(offsets))
     counts = np.bincount(row * kinds + _KIND[data], minlength=n * kinds).reshape(n, kinds)
     space = (data == 32) | ((data >= 9) & (data <= 13))
     opens = ~space
     opens[1:] &= space[:-1] | (row[1:] != row[:-1])
     starts = np.flatnonzero(opens)
     own = row[starts]
-    words = np.bincount(own, minlength=n)
+    hashes = lengths = np.zeros(0, np.uint64)
     if len(starts):
         inside = np.arange(len(data)) - starts[np.maximum(np.cumsum(opens) - 1, 0)]
         mixed = np.where(space, np.uint64(0), _MIX[data] * (2 * np.abs(inside) + 1).astype(np.uint64))
         hashes = np.add.reduceat(mixed, starts)
         lengths = np.add.reduceat((~space).astype(np.int64), starts)
-        same = np.bincount(own[1:][(hashes[1:] == hashes[:-1]) & (own[1:] == own[:-1])], minlength=n)
+    same = own[1:][(hashes[1:] == hashes[:-1]) & (own[1:] == own[:-1])]
+    each = [np.bincount(rows, minlength=n) for rows in (own, same, own[lengths == 1])]
+    letters = np.bincount(own, weights=lengths, minlength=n).astype(np.int64)
+    return np.column_stack([counts, *each, letters]), own, hashes
+
+
+def _long_counts(data: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The row of ``_counts`` and the number of distinct words of one text, taken in parts that end after a space."""
+    total, seen, last, start = 0, np.zeros(0, np.uint64), None, 0
+    while start < len(data):
+        part = data[start : start + most]
+        if start + most < len(data):
+            spaces = np.flatnonzero((part == 32) | ((part >= 9) & (part <= 13)))
+            part = part[: spaces[-1] + 1] if len(spaces) else part
+        counts, _, hashes = _counts(part, np.array([0, len(part)]))
+        if len(hashes):
+            counts[0, len(KINDS) + 3] += last == hashes[0]
+            seen, last = np.union1d(seen, hashes), hashes[-1]
+        total, start = total + counts, start + len(part)
+    return total, np.array([len(seen)])
+
+
+def statistics(data: np.ndarray, offsets: np.ndarray, most: int = MAX_PART) -> np.ndarray:
+    """A row of ``STATISTICS`` for each text; empty texts give zeros.
+
+    One text of over ``most`` bytes is counted in parts.  A single word of more than that counts as several.
+    """
+    n, size = len(offsets) - 1, np.diff(offsets)
+    if n == 1 and len(data) > most:
+        counts, distinct = _long_counts(data, most)
+    else:
+        counts, own, hashes = _counts(data, offsets)
         order = np.lexsort((hashes, own))
         new = np.ones(len(order), bool)
         new[1:] = (hashes[order][1:] != hashes[order][:-1]) | (own[order][1:] != own[order][:-1])
         distinct = np.bincount(own[order][new], minlength=n)
-        single = np.bincount(own[lengths == 1], minlength=n)
-        letters = np.bincount(own, weights=lengths, minlength=n)
-    else:
-        same = distinct = single = letters = np.zeros(n)
+    words, same, single, letters = counts[:, -4:].T
     per_word, per_byte = np.maximum(words, 1), np.maximum(size, 1)
     cased = np.maximum(counts[:, 0] + counts[:, 1], 1)
     return np.column_stack(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from ordersift.llm import html_text, language, mixing, quality, urls
@@ -34,6 +35,18 @@ def test_quality_of_held_out_documents(spark, data_root):
     assert {r.score for r in quality.score_documents(docs.limit(5), labels.limit(0)).collect()} == {1.0}
 
 
+def test_long_texts_count_the_same_in_parts():
+    text = (prose(8, 400) + "\n\u00e9t\u00e9 \u4e2d\u6587\u5b57 \U0001f600 same same same ! " + prose(9, 300)).encode()
+    data, offsets = np.frombuffer(text, np.uint8), np.array([0, len(text)])
+    whole = quality.statistics(data, offsets)
+    rows, buckets = language.trigram_buckets(data, offsets)
+    for most in (61, 64, 301, 2048, len(text) - 1):
+        assert np.array_equal(quality.statistics(data, offsets, most), whole)
+        parts = [b for _, b in language.trigram_parts(data, offsets, most)]
+        assert np.array_equal(np.concatenate(parts), buckets)
+    assert not rows.any()
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, prose(i, 20 + i % 90), "en", "abc"[i % 11 % 3]) for i in range(400)] + [(401, prose(1, 50), "en", None), (402, None, "en", "z"), (402, "", "en", "z")]
     got = mixing.mix_sources(documents(spark, rows), ["doc_id", "source"], shard_docs=40).collect()
