@@ -14,7 +14,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersift.operators import catalog, cleaning, compare, filters, profiling, segments, synth, upsert
+from ordersift.operators import catalog, cleaning, compare, disclosure, filters, profiling, segments, synth, upsert
 from ordersift.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA, RAW_COLUMNS
 from ordersift.plans.orders import clean, cleaned, standardized
 from ordersift.session import checkpoint_root, work_dir
@@ -68,6 +68,15 @@ def bi_extract_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     return csv_files.read_csv(spark, f"{out}/bi_extract", CLEAN_SCHEMA)
 
 
+def publishable_revenue_extract(spark: SparkSession, data_dir: str, min_customers: int = 10,
+                                out_dir: str | None = None) -> DataFrame:
+    """Write completed revenue as CSV, in as much detail as ``min_customers`` customers a row allow; returns it read back."""
+    out = _out(spark, out_dir, "publishable")
+    extract = disclosure.publishable_revenue(filters.completed_orders(cleaned(spark, data_dir)), min_customers=min_customers)
+    csv_files.write_csv(extract, f"{out}/publishable_revenue")
+    return csv_files.read_csv(spark, f"{out}/publishable_revenue", extract.schema)
+
+
 def write_raw_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the raw export's 11 order columns as CSV; returns it read back with their types."""
     out = _out(spark, out_dir, "raw_csv")

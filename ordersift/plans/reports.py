@@ -18,6 +18,7 @@ from ordersift.operators import (
     declines,
     effects,
     filters,
+    intervals,
     measures,
     ordering,
     profiling,
@@ -420,3 +421,9 @@ def customer_switching(spark: SparkSession, data_dir: str, base: Sequence[str] =
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers of each first month still bought in the months after it."""
     return customers.cohort_retention(known(spark, data_dir))
+
+
+def revenue_change_intervals(spark: SparkSession, data_dir: str, base: Sequence[str] = BASE_MONTHS,
+                             current: Sequence[str] = CURRENT_MONTHS) -> DataFrame:
+    """Each category's revenue change with a 95 % interval, to tell a decline from chance."""
+    return intervals.revenue_change_intervals(completed(spark, data_dir), base, current)
