@@ -16,6 +16,7 @@ from ordersift.operators import (
     compare,
     customers,
     declines,
+    drift,
     effects,
     filters,
     intervals,
@@ -371,6 +372,12 @@ def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.late_rows_report(raw(spark, data_dir))
 
 
+def export_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's export is from all earlier ones, column by column."""
+    rows = cleaning.nullify_sentinels(cleaning.normalize_labels(raw(spark, data_dir)))
+    return drift.export_drift(cleaning.replace_aliases(rows))
+
+
 def approx_category_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 99th percentile of raw unit price per category."""
     df = cleaning.normalize_labels(cleaning.drop_exact_duplicates(raw(spark, data_dir)))
