@@ -14,7 +14,7 @@ from ordersift.operators.cleaning import (
 )
 from ordersift.operators.filters import completed_orders, known_customers
 from ordersift.schema import CLEAN_COLUMNS
-from ordersift.session import checkpoint_root, shared, staged
+from ordersift.session import shared, staged
 from ordersift.sources.tables import read_order_export, table_path
 
 
@@ -73,10 +73,9 @@ def known(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def materialized(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared checkpoint folder and cut its lineage.
+    """Write ``df`` once as a compressed table and read it from there.
 
     Used where one intermediate feeds several branches of a plan: each branch then
-    reads the written rows instead of recomputing the cleaning.
+    reads the columns it needs instead of recomputing the cleaning.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    return staged(df, "orders")
