@@ -54,7 +54,8 @@ def profile_nulls(df: DataFrame, sort: bool = True) -> DataFrame:
 
 def count_duplicate_rows(df: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
     """Rows beyond the first of each identical set of ``columns`` (null equals null)."""
-    return df.agg((F.count(F.lit(1)) - F.count_distinct(F.struct(*columns))).alias("duplicate_rows"))
+    copies = df.select(*columns).repartition(*columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    return copies.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
 
 
 def count_duplicate_keys(df: DataFrame, keys: Sequence[str] = ("order_id",)) -> DataFrame:
