@@ -182,7 +182,7 @@ def conflicting_order_ids(df: DataFrame, key: str = "order_id", columns: Sequenc
     order_status values.  Versions are counted after collapsing exact copies, so a key
     repeated many times costs one row per version.
     """
-    versions = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    versions = df.select(*columns).repartition(*columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
     return (
         versions.groupBy(key)
         .agg(
