@@ -39,10 +39,14 @@ def drop_exact_duplicates(
     """One row per distinct combination of ``columns``; null equals null, text is exact.
 
     ``earliest`` names a further column of which the smallest value among the repeats is kept.
+
+    Rows are dealt out by their values first.  Few rows repeat, so looking for repeats in each part
+    of the input before that would hold nearly all of its rows in memory and save little.
     """
+    dealt = df.repartition(*columns)
     if earliest is None:
-        return df.select(*columns).dropDuplicates()
-    return df.groupBy(*columns).agg(F.min(earliest).alias(earliest))
+        return dealt.select(*columns).dropDuplicates()
+    return dealt.groupBy(*columns).agg(F.min(earliest).alias(earliest))
 
 
 def normalize_labels(df: DataFrame, columns: list[str] = LABEL_COLUMNS) -> DataFrame:
