@@ -110,3 +110,18 @@ def test_repeated_passages_match_brute_force(spark):
         passages.repeated_spans.__defaults__ = named
         assert Counter((*r[:4], hashlib.sha256(r.kept).digest()) for r in got) == wanted
     assert passages.remove_repeated_passages(documents(spark, [])).count() == 0
+
+
+def test_few_copies_of_a_passage_are_left_to_compare(spark, monkeypatch):
+    texts = documents(spark, [(i, prose(17, 60)) for i in range(300)]).selectExpr("doc_id AS row", "text")
+    compared = {}
+
+    def staged(df, name):
+        compared[name] = df.localCheckpoint()
+        return compared[name]
+
+    monkeypatch.setattr(passages, "staged", staged)
+    monkeypatch.setattr(passages, "BUSY_PARTS", 4)
+    spans = passages.repeated_spans(texts, 200, sampled=1.0, busy_share=0.0)
+    assert {r.row for r in spans.collect()} == set(range(300))
+    assert compared["busy-runs"].agg({"n": "max"}).first()[0] <= 4
