@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ordersift.functions.dates import parse_mixed_date
 from ordersift.functions.text import normalize_label
+from ordersift.operators.dealing import deal_out
 from ordersift.operators.joins import MAX_BROADCAST_ROWS, distinct_at_most, join_lookup
 from ordersift.schema import (
     CLEAN_COLUMNS,
@@ -43,7 +44,7 @@ def drop_exact_duplicates(
     Rows are dealt out by their values first.  Few rows repeat, so looking for repeats in each part
     of the input before that would hold nearly all of its rows in memory and save little.
     """
-    dealt = df.repartition(*columns)
+    dealt = deal_out(df, *columns)
     if earliest is None:
         return dealt.select(*columns).dropDuplicates()
     return dealt.groupBy(*columns).agg(F.min(earliest).alias(earliest))

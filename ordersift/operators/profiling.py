@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordersift.functions.dates import parse_mixed_date, utc_date
 from ordersift.functions.money import exact_sum, ratio, to_double
+from ordersift.operators.dealing import deal_out
 from ordersift.schema import ORDER_COLUMNS
 from ordersift.session import staged
 
@@ -54,7 +55,7 @@ def profile_nulls(df: DataFrame, sort: bool = True) -> DataFrame:
 
 def count_duplicate_rows(df: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
     """Rows beyond the first of each identical set of ``columns`` (null equals null)."""
-    copies = df.select(*columns).repartition(*columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    copies = deal_out(df.select(*columns), *columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
     return copies.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
 
 
@@ -182,7 +183,7 @@ def conflicting_order_ids(df: DataFrame, key: str = "order_id", columns: Sequenc
     order_status values.  Versions are counted after collapsing exact copies, so a key
     repeated many times costs one row per version.
     """
-    versions = df.select(*columns).repartition(*columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    versions = deal_out(df.select(*columns), *columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
     return (
         versions.groupBy(key)
         .agg(

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersift.functions.draws import uniform
+from ordersift.operators.dealing import sort_out
 from ordersift.operators.repeats import ROW_KEY, with_row_key
 from ordersift.schema import LABEL_COLUMNS, ORDER_COLUMNS
 
@@ -106,7 +107,7 @@ def inject_duplicates(df: DataFrame, fraction: float = 0.02, seed: int = DEFAULT
 @_planted
 def shuffle_rows(df: DataFrame, seed: int = DEFAULT_SEED, key: str = "shuffle_key") -> DataFrame:
     """Rows in a seeded pseudo-random order, with the per-row sort key in [0, 1) returned."""
-    return df.withColumn(key, _u(seed, "shuffle")).orderBy(key)
+    return sort_out(df.withColumn(key, _u(seed, "shuffle")), key)
 
 
 @_planted

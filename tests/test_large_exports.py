@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from ordersift.operators import profiling
+from ordersift.operators import dealing, ordering, profiling, synth
 from ordersift.operators.cleaning import drop_exact_duplicates
 from ordersift.plans.orders import materialized
 from ordersift.schema import ORDER_COLUMNS, ORDER_SCHEMA
@@ -45,6 +46,17 @@ def test_repeats_with_nulls_and_negative_zero_are_found(orders):
     assert [tuple(r) for r in profiling.conflicting_order_ids(orders).collect()] == [("o1", 4, 2, ["Delivered", "Returned"])]
 
 
+def test_a_task_gets_no_more_rows_when_a_table_grows(spark, monkeypatch):
+    """However few shuffle partitions the session has."""
+    monkeypatch.setattr(dealing, "ROWS_PER_PART", 50)
+    rows = spark.range(2_000).select(*[F.col("id").cast(f.dataType).alias(f.name) for f in ORDER_SCHEMA])
+    for whole in (drop_exact_duplicates(rows), synth.shuffle_rows(rows), ordering.sort_rows(rows, [("quantity", True, None)])):
+        sizes = [n for n in whole.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect() if n]
+        assert sum(sizes) == 2_000 and max(sizes) <= 150
+    keys = [r["shuffle_key"] for r in synth.shuffle_rows(rows).collect()]
+    assert keys == sorted(keys)
+
+
 def test_a_large_csv_copy_is_split_into_files(spark, scratch_dir):
     """A file whose values may span lines is read by one task."""
     rows = spark.range(500_001).coalesce(1)
